@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import tables
-from tidewater.functions import is_number, lenient_double, lenient_float, ustrip
+from tidewater.functions import is_number, lenient_double, lenient_float, strict_int, ustrip
 from tidewater.operators.reshape import unpivot_years, year_columns
 from tidewater.operators.upsert import file_age, newest_wins
+from tidewater.session import scratch_folder
+from tidewater.sinks.csv import csv_write_by_key, read_by_key
 
 COUNTRY = "country_name_en"
 SPECIES = "species_name_en"
@@ -323,3 +325,15 @@ def aquaculture_long_upsert(spark: SparkSession, root: str) -> DataFrame:
 def fishery_vs_aquaculture(spark: SparkSession, root: str) -> DataFrame:
     return versus_indicator(_wide(spark, root), tables.read_table(spark, root, tables.COUNTRY_NAMES),
                             tables.read_table(spark, root, tables.FARMED_FISH))
+
+
+LONG_COLUMNS = ["country", "unit", "year", "value", "flag"]
+
+
+def aquaculture_csv_by_year(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the long table as header CSV, one folder per year (all earlier folders replaced), and read it back typed."""
+    out = output or scratch_folder(spark, "aquaculture-by-year")
+    csv_write_by_key(aquaculture_long(spark, root), out, "year")
+    text = read_by_key(spark, out, LONG_COLUMNS)
+    return text.select("country", "unit", strict_int("year").alias("year"), lenient_double("value").alias("value"),
+                       "flag")

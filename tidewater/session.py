@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,8 @@ def scratch_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, uniquely named folder path inside the shared scratch location."""
+    return f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
