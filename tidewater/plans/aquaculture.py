@@ -16,6 +16,7 @@ from tidewater import tables
 from tidewater.functions import is_number, lenient_double, lenient_float, strict_int, ustrip
 from tidewater.operators.reshape import unpivot_years, year_columns
 from tidewater.operators.upsert import file_age, newest_wins
+from tidewater.plans.sql_rules import LONG_ROWS, year_cells
 from tidewater.session import scratch_folder
 from tidewater.sinks.csv import csv_write_by_key, read_by_key
 
@@ -337,3 +338,48 @@ def aquaculture_csv_by_year(spark: SparkSession, root: str, output: str | None =
     text = read_by_key(spark, out, LONG_COLUMNS)
     return text.select("country", "unit", strict_int("year").alias("year"), lenient_double("value").alias("value"),
                        "flag")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+LONG_TABLE_SQL = LONG_ROWS
+
+LONG_TABLE_FLOAT32_SQL = f"SELECT country, unit, year, CAST(value AS FLOAT) AS value, flag FROM ({LONG_ROWS})"
+
+UNPIVOTED_CELLS_SQL = f"""
+SELECT country_name_en AS country, species_name_en AS species, area_name_en AS area,
+       environment_name_en AS environment, unit_name AS unit, source_file,
+       CAST(year AS INTEGER) AS year, v AS value, f AS flag
+FROM (SELECT *, {year_cells()} FROM aquaculture_wide)
+"""
+
+COUNTRY_YEAR_TOTALS_SQL = f"""
+SELECT country, year, sum(value) AS total_tonnes, count(*) AS value_rows,
+       count(*) FILTER (WHERE flag = 'E') AS estimated
+FROM ({LONG_ROWS}) WHERE unit = 'Tonnes - live weight' GROUP BY country, year
+"""
+
+TOP_PRODUCERS_SQL = f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, country, total_tonnes FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_tonnes DESC, country ASC) AS rank
+  FROM ({COUNTRY_YEAR_TOTALS_SQL})) WHERE rank <= 10
+"""
+
+YOY_GROWTH_SQL = f"""
+WITH t AS ({COUNTRY_YEAR_TOTALS_SQL})
+SELECT cur.country, cur.year, cur.total_tonnes, prev.total_tonnes AS previous_tonnes,
+       CASE WHEN prev.total_tonnes <> 0 THEN cur.total_tonnes / prev.total_tonnes - 1 END AS growth
+FROM t cur JOIN t prev ON cur.country = prev.country AND cur.year = prev.year + 1
+"""
+
+FLAG_SHARE_SQL = f"""
+SELECT year, flag, count(*) AS row_count, count(*) / sum(count(*)) OVER (PARTITION BY year) AS share
+FROM ({LONG_ROWS}) GROUP BY year, flag
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT any_value(source_file) AS source_file, any_value(country_name_en) AS country,
+       any_value(species_name_en) AS species, any_value(area_name_en) AS area,
+       any_value(environment_name_en) AS environment, any_value(unit_name) AS unit, count(*) AS copies
+FROM aquaculture_wide t GROUP BY t HAVING count(*) > 1
+"""

@@ -14,6 +14,7 @@ from tidewater import tables
 from tidewater.functions import lenient_double, strict_int
 from tidewater.operators.ordering import with_global_position
 from tidewater.operators.reshape import key_join, union_by_name
+from tidewater.plans.sql_rules import lenient, strict_int as strict_int_sql
 
 KEYS = ["Entity", "Code", "Year"]
 FARMED = "Aquaculture_Fish_Production_MT"
@@ -228,3 +229,53 @@ def fishery_aquaculture_share(spark: SparkSession, root: str) -> DataFrame:
 
 def fishery_consumption_rank(spark: SparkSession, root: str) -> DataFrame:
     return consumption_rank(_panel(spark, root).drop("_year_text"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+_RENAMED = {table: f"SELECT Entity, Code, Year, {source} AS {name} FROM {table}" for table, source, name in INDICATORS}
+
+PANEL_SQL = f"""
+SELECT a.Entity, a.Code, {strict_int_sql('a.Year')} AS Year,
+       {lenient(FARMED)} AS {FARMED}, {lenient(CAPTURE)} AS {CAPTURE},
+       {lenient(SUPPLY)} AS {SUPPLY}, {lenient(PRODUCTION)} AS {PRODUCTION}
+FROM ({_RENAMED[tables.FARMED_FISH]}) a
+JOIN ({_RENAMED[tables.CAPTURE_FISH]}) b ON a.Entity = b.Entity AND a.Code = b.Code AND a.Year = b.Year
+JOIN ({_RENAMED[tables.SEAFOOD_SUPPLY]}) c ON a.Entity = c.Entity AND a.Code = c.Code AND a.Year = c.Year
+JOIN ({_RENAMED[tables.SEAFOOD_OUTPUT]}) d ON a.Entity = d.Entity AND a.Code = d.Code AND a.Year = d.Year
+WHERE {FARMED} IS NOT NULL AND {CAPTURE} IS NOT NULL AND {SUPPLY} IS NOT NULL AND {PRODUCTION} IS NOT NULL
+"""
+
+OUTER_JOIN_SQL = f"""
+WITH ab AS (
+  SELECT coalesce(a.Entity, b.Entity) AS Entity, coalesce(a.Code, b.Code) AS Code, coalesce(a.Year, b.Year) AS Year,
+         {FARMED}, {CAPTURE}
+  FROM ({_RENAMED[tables.FARMED_FISH]}) a FULL JOIN ({_RENAMED[tables.CAPTURE_FISH]}) b
+    ON a.Entity = b.Entity AND a.Code = b.Code AND a.Year = b.Year),
+abc AS (
+  SELECT coalesce(ab.Entity, c.Entity) AS Entity, coalesce(ab.Code, c.Code) AS Code, coalesce(ab.Year, c.Year) AS Year,
+         {FARMED}, {CAPTURE}, {SUPPLY}
+  FROM ab FULL JOIN ({_RENAMED[tables.SEAFOOD_SUPPLY]}) c
+    ON ab.Entity = c.Entity AND ab.Code = c.Code AND ab.Year = c.Year)
+SELECT coalesce(abc.Entity, d.Entity) AS Entity, coalesce(abc.Code, d.Code) AS Code,
+       coalesce(abc.Year, d.Year) AS Year, {FARMED}, {CAPTURE}, {SUPPLY}, {PRODUCTION}
+FROM abc FULL JOIN ({_RENAMED[tables.SEAFOOD_OUTPUT]}) d
+  ON abc.Entity = d.Entity AND abc.Code = d.Code AND abc.Year = d.Year
+"""
+
+_YEARLY = " UNION ALL ".join(
+    f"SELECT '{name}' AS m, Entity, Code, {strict_int_sql('Year')} AS year, {lenient(source)} AS v FROM {table}"
+    for table, source, name in INDICATORS)
+
+YEAR_TOTALS_SQL = f"""
+WITH v AS (SELECT * FROM ({_YEARLY}) WHERE Code IS NOT NULL AND year IS NOT NULL),
+years AS (SELECT DISTINCT year FROM v),
+num AS (SELECT * FROM v WHERE v IS NOT NULL AND NOT isnan(v))
+SELECT years.year,
+       (SELECT sum(v) FROM num WHERE num.year = years.year AND m = '{FARMED}') AS farmed_tonnes,
+       (SELECT sum(v) FROM num WHERE num.year = years.year AND m = '{CAPTURE}') AS capture_tonnes,
+       (SELECT sum(v) FROM num WHERE num.year = years.year AND m = '{SUPPLY}') AS supply_kg_per_capita_sum,
+       (SELECT sum(v) FROM num WHERE num.year = years.year AND m = '{PRODUCTION}') AS production_tonnes,
+       (SELECT count(DISTINCT (Entity, Code)) FROM num WHERE num.year = years.year) AS entities
+FROM years
+"""

@@ -20,6 +20,7 @@ from tidewater.operators.components import connected_components
 from tidewater.operators.reshape import flatten_time_depth
 from tidewater.operators.sequence import running_count, with_previous
 from tidewater.operators.upsert import file_age, newest_wins
+from tidewater.plans.sql_rules import CLEAN_OBSERVATIONS, CLEAN_TEMPERATURES, canonical, good_flag, iso_time, lenient
 
 QC_FLAGS = ["TIME_QC", "POSITION_QC", "TEMP_QC"]
 NUMERIC = ["TIME_QC", "LATITUDE", "LONGITUDE", "POSITION_QC", "DEPH_QC", "TEMP", "TEMP_QC"]
@@ -370,3 +371,63 @@ def ocean_observations_from_arrays(spark, root):
 
 def ocean_arrays_depth_profile(spark, root):
     return depth_profile(from_arrays(tables.read_table(spark, root, tables.OCEAN_ARRAYS)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, tables as views)
+
+OBSERVATIONS_SQL = CLEAN_OBSERVATIONS
+
+PLATFORM_IDS_SQL = f"""
+SELECT TRAJECTORY AS raw_trajectory, {canonical('TRAJECTORY')} AS platform, count(*) AS row_count,
+       count(DISTINCT source_file) AS files
+FROM ocean_obs_raw GROUP BY TRAJECTORY
+"""
+
+DAILY_STATS_SQL = f"""
+SELECT platform, CAST(TIME AS DATE) AS day, count(*) AS n, min(TEMP) AS min_temp, max(TEMP) AS max_temp,
+       avg(TEMP) AS mean_temp
+FROM ({CLEAN_TEMPERATURES}) GROUP BY platform, CAST(TIME AS DATE)
+"""
+
+GRID_DAILY_MEAN_SQL = f"""
+SELECT CAST(TIME AS DATE) AS day, CAST(floor(LATITUDE) AS INTEGER) AS lat_cell,
+       CAST(floor(LONGITUDE) AS INTEGER) AS lon_cell, count(*) AS n, count(DISTINCT platform) AS platforms,
+       avg(TEMP) AS mean_temp
+FROM ({CLEAN_TEMPERATURES})
+WHERE LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180
+GROUP BY 1, 2, 3
+"""
+
+TEMP_ANOMALY_SQL = f"""
+SELECT platform, TIME, source_file, TEMP, day_mean, day_n, TEMP - day_mean AS anomaly FROM (
+  SELECT platform, TIME, source_file, TEMP,
+         avg(TEMP) OVER (PARTITION BY platform, CAST(TIME AS DATE)) AS day_mean,
+         count(*) OVER (PARTITION BY platform, CAST(TIME AS DATE)) AS day_n
+  FROM ({CLEAN_TEMPERATURES}))
+"""
+
+TRACK_SEGMENTS_SQL = f"""
+WITH times AS (
+  SELECT DISTINCT {canonical('TRAJECTORY')} AS platform, TIME FROM ({CLEAN_OBSERVATIONS}) WHERE TIME IS NOT NULL),
+starts AS (
+  SELECT platform, TIME,
+         CASE WHEN lag(TIME) OVER w IS NULL OR TIME - lag(TIME) OVER w > INTERVAL 6 HOUR THEN 1 ELSE 0 END AS s
+  FROM times WINDOW w AS (PARTITION BY platform ORDER BY TIME)),
+numbered AS (
+  SELECT platform, TIME, sum(s) OVER (PARTITION BY platform ORDER BY TIME) AS segment FROM starts)
+SELECT platform, CAST(segment AS INTEGER) AS segment, min(TIME) AS start_time, max(TIME) AS end_time,
+       count(*) AS times
+FROM numbered GROUP BY platform, segment
+"""
+
+QC_REPORT_SQL = f"""
+SELECT source_file, count(*) AS row_count,
+       count(*) FILTER (WHERE {good_flag('TIME_QC')} AND {good_flag('POSITION_QC')} AND {good_flag('TEMP_QC')}) AS passed,
+       count(*) FILTER (WHERE NOT {good_flag('TIME_QC')}) AS time_qc_bad,
+       count(*) FILTER (WHERE NOT {good_flag('POSITION_QC')}) AS position_qc_bad,
+       count(*) FILTER (WHERE NOT {good_flag('TEMP_QC')}) AS temp_qc_bad,
+       count(*) FILTER (WHERE {iso_time('TIME')} IS NULL) AS time_unparsed,
+       count(*) FILTER (WHERE {lenient('TEMP')} IS NULL OR isnan({lenient('TEMP')})) AS temp_not_number,
+       bool_or(DEPH_QC IS NOT NULL) AS has_deph_qc
+FROM ocean_obs_raw GROUP BY source_file
+"""
