@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import tables
-from tidewater.functions import (canonical_code, flag_is_good, haversine_km, is_number, lenient_double,
+from tidewater.functions import (EARTH_RADIUS_KM, canonical_code, flag_is_good, haversine_km, is_number, lenient_double,
                                  parse_time, strict_int)
 from tidewater.functions.geo import unit_vector_km
 from tidewater.operators.components import connected_components
@@ -431,3 +431,61 @@ SELECT source_file, count(*) AS row_count,
        bool_or(DEPH_QC IS NOT NULL) AS has_deph_qc
 FROM ocean_obs_raw GROUP BY source_file
 """
+
+_INSIDE = "LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180"
+CLEAN_OBSERVATIONS_WITH_DEPTH = CLEAN_OBSERVATIONS.replace("SELECT ", "SELECT DEPTH, ", 1)
+
+PLATFORM_SUMMARY_SQL = f"""
+SELECT {canonical('TRAJECTORY')} AS platform, count(*) AS row_count, count(DISTINCT source_file) AS files,
+       min(TIME) AS first_time, max(TIME) AS last_time,
+       min(LATITUDE) FILTER (WHERE {_INSIDE}) AS min_lat, max(LATITUDE) FILTER (WHERE {_INSIDE}) AS max_lat,
+       min(LONGITUDE) FILTER (WHERE {_INSIDE}) AS min_lon, max(LONGITUDE) FILTER (WHERE {_INSIDE}) AS max_lon
+FROM ({CLEAN_OBSERVATIONS}) GROUP BY 1
+"""
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    a = (f"pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "
+         f"* pow(sin((radians({lon2}) - radians({lon1})) / 2), 2)")
+    return f"(2 * {EARTH_RADIUS_KM} * asin(sqrt(least(greatest({a}, 0), 1))))"
+
+
+TEMPERATURE_SPIKES_SQL = f"""
+WITH per_time AS (
+  SELECT {canonical('TRAJECTORY')} AS platform, TIME, avg(TEMP) AS temp
+  FROM ({CLEAN_OBSERVATIONS_WITH_DEPTH}) WHERE DEPTH = '0' AND TIME IS NOT NULL AND TEMP BETWEEN -5 AND 45
+  GROUP BY 1, 2),
+seq AS (
+  SELECT platform, TIME, temp, lag(TIME) OVER w AS prev_time, lag(temp) OVER w AS prev_temp
+  FROM per_time WINDOW w AS (PARTITION BY platform ORDER BY TIME))
+SELECT platform, TIME, prev_time, temp, prev_temp, temp - prev_temp AS jump FROM seq
+WHERE prev_time IS NOT NULL AND TIME - prev_time <= INTERVAL 6 HOUR AND abs(temp - prev_temp) > 3.0
+"""
+
+TRACK_DISTANCE_SQL = f"""
+WITH fixes AS (
+  SELECT platform, TIME, min({{'la': LATITUDE, 'lo': LONGITUDE}}) AS p FROM (
+    SELECT {canonical('TRAJECTORY')} AS platform, TIME, LATITUDE, LONGITUDE FROM ({CLEAN_OBSERVATIONS})
+    WHERE TIME IS NOT NULL AND {_INSIDE}) GROUP BY 1, 2),
+seq AS (
+  SELECT platform, TIME, p.la AS la, p.lo AS lo, lag(p.la) OVER w AS pla, lag(p.lo) OVER w AS plo
+  FROM fixes WINDOW w AS (PARTITION BY platform ORDER BY TIME))
+SELECT platform, count(*) AS fixes, min(TIME) AS first_time, max(TIME) AS last_time,
+       sum(CASE WHEN pla IS NULL THEN 0.0 ELSE {_haversine_sql('pla', 'plo', 'la', 'lo')} END) AS total_km
+FROM seq GROUP BY platform
+"""
+
+COLOCATION_SQL = f"""
+WITH RECURSIVE fixes AS (
+  SELECT DISTINCT {canonical('TRAJECTORY')} AS platform, TIME, LATITUDE, LONGITUDE FROM ({CLEAN_OBSERVATIONS})
+  WHERE TIME IS NOT NULL AND {_INSIDE}),
+links AS (
+  SELECT DISTINCT a.platform AS x, b.platform AS y FROM fixes a JOIN fixes b
+    ON a.platform <> b.platform AND b.TIME BETWEEN a.TIME - INTERVAL 1 HOUR AND a.TIME + INTERVAL 1 HOUR
+  WHERE {_haversine_sql('a.LATITUDE', 'a.LONGITUDE', 'b.LATITUDE', 'b.LONGITUDE')} <= 10.0),
+reach(src, dst) AS (
+  SELECT DISTINCT platform, platform FROM fixes
+  UNION SELECT reach.src, links.y FROM reach JOIN links ON reach.dst = links.x),
+groups AS (SELECT src AS platform, min(dst) AS group_id FROM reach GROUP BY src)
+SELECT platform, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
