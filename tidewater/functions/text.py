@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (?U) makes \s cover tabs, line breaks and no-break spaces, like Python's str.strip.
-_USTRIP = r"(?U)^\s+|\s+$"
+# The white-space characters Python's str.strip() removes: tabs, line breaks,
+# separators, the no-break spaces and the Unicode space characters.
+UNICODE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+                 "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                 "\u2028\u2029\u202f\u205f\u3000")
 
 
 def _col(c) -> Column:
@@ -14,8 +17,8 @@ def _col(c) -> Column:
 
 
 def ustrip(c) -> Column:
-    """Strip surrounding white space in the Unicode sense."""
-    return F.regexp_replace(_col(c), _USTRIP, "")
+    """Strip surrounding white space in the Unicode sense (a character-set trim, no regex)."""
+    return F.trim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def trim_spaces(c) -> Column:
@@ -41,5 +44,5 @@ def canonical_code(c, lowercase: bool = True) -> Column:
     ``9hq7k`` all map to ``9hq7k``.
     """
     s = ustrip(F.lower(_col(c)) if lowercase else _col(c))
-    inner = F.regexp_extract(s, r"(?s)^b'(.*)'$", 1)
-    return F.when(s.rlike(r"(?s)^b'.*'$"), ustrip(inner)).otherwise(s)
+    wrapped = s.startswith("b'") & s.endswith("'") & (F.length(s) >= 3)
+    return F.when(wrapped, ustrip(F.substring(s, 3, F.length(s) - 3))).otherwise(s)
