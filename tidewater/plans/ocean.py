@@ -228,30 +228,38 @@ def late_files(raw: DataFrame, listing: DataFrame) -> DataFrame:
 def colocated_pairs(cleaned: DataFrame, radius_km: float = 10.0, window_seconds: int = 3600) -> DataFrame:
     """Distinct pairs of platforms with fixes within ``radius_km`` and ``window_seconds``.
 
-    A spatial join on a grid over 3-D coordinates (cells of ``radius_km``),
-    with time buckets of ``window_seconds``: one side is copied to the 27
-    neighbouring cells and the next time bucket, so every close pair meets in
-    exactly one cell without comparing all fixes of a cell with each other.
+    A spatial join on a grid over 3-D coordinates (cells of ``radius_km``)
+    with time buckets of ``window_seconds``, in two passes. First each
+    platform's occupied (cell, bucket) keys, which are far fewer than its
+    fixes, are copied to the 27 neighbouring cells and the next bucket and
+    joined, giving the few candidate key pairs of different platforms. Only
+    the fixes under those candidate keys are then compared exactly, so fixes
+    are never compared with every fix of their cell.
     """
     fixes = on_globe(platform_rows(cleaned).where(F.col("TIME").isNotNull())).select(
         "platform", "TIME", "LATITUDE", "LONGITUDE").distinct()
     x, y, z = unit_vector_km(F.col("LATITUDE"), F.col("LONGITUDE"))
     secs = F.unix_micros(F.col("TIME").cast("timestamp")) / F.lit(1_000_000.0)
-    fixes = fixes.select("platform", "TIME", "LATITUDE", "LONGITUDE", secs.alias("s"),
+    fixes = fixes.select("platform", "LATITUDE", "LONGITUDE", secs.alias("s"),
                          F.floor(x / radius_km).alias("cx"), F.floor(y / radius_km).alias("cy"),
                          F.floor(z / radius_km).alias("cz"), F.floor(secs / window_seconds).alias("tb"))
+    cell = ["cx", "cy", "cz", "tb"]
+    keys = fixes.select("platform", *cell).distinct()
     offsets = F.array(*[F.array(F.lit(dx), F.lit(dy), F.lit(dz), F.lit(dt))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1) for dt in (0, 1)])
-    spread = fixes.select(*[F.col(c).alias("a_" + c) for c in ["platform", "LATITUDE", "LONGITUDE", "s"]],
-                          F.explode(offsets).alias("_o"), "cx", "cy", "cz", "tb")
-    spread = spread.select("*", (F.col("cx") + F.col("_o")[0]).alias("kx"), (F.col("cy") + F.col("_o")[1]).alias("ky"),
-                           (F.col("cz") + F.col("_o")[2]).alias("kz"), (F.col("tb") + F.col("_o")[3]).alias("kt"))
-    other = fixes.select(*[F.col(c).alias("b_" + c) for c in ["platform", "LATITUDE", "LONGITUDE", "s"]],
-                         F.col("cx").alias("kx"), F.col("cy").alias("ky"), F.col("cz").alias("kz"), F.col("tb").alias("kt"))
-    pairs = spread.join(other, ["kx", "ky", "kz", "kt"]).where(
-        (F.col("a_platform") != F.col("b_platform"))
-        & (F.abs(F.col("a_s") - F.col("b_s")) <= window_seconds)
-        & (haversine_km("a_LATITUDE", "a_LONGITUDE", "b_LATITUDE", "b_LONGITUDE") <= radius_km))
+    spread = keys.select(F.col("platform").alias("a_platform"), *[F.col(c).alias("a_" + c) for c in cell],
+                         F.explode(offsets).alias("_o"))
+    spread = spread.select("*", *[(F.col("a_" + c) + F.col("_o")[i]).alias("k" + c) for i, c in enumerate(cell)])
+    other = keys.select(F.col("platform").alias("b_platform"), *[F.col(c).alias("k" + c) for c in cell])
+    candidates = (spread.join(other, ["k" + c for c in cell]).where(F.col("a_platform") != F.col("b_platform"))
+                  .select("a_platform", *["a_" + c for c in cell], "b_platform",
+                          *[F.col("k" + c).alias("b_" + c) for c in cell]))
+    side_a = fixes.select(*[F.col(c).alias("a_" + c) for c in ["platform", "LATITUDE", "LONGITUDE", "s"] + cell])
+    side_b = fixes.select(*[F.col(c).alias("b_" + c) for c in ["platform", "LATITUDE", "LONGITUDE", "s"] + cell])
+    pairs = (candidates.join(side_a, ["a_platform"] + ["a_" + c for c in cell])
+             .join(side_b, ["b_platform"] + ["b_" + c for c in cell])
+             .where((F.abs(F.col("a_s") - F.col("b_s")) <= window_seconds)
+                    & (haversine_km("a_LATITUDE", "a_LONGITUDE", "b_LATITUDE", "b_LONGITUDE") <= radius_km)))
     return pairs.select(F.least("a_platform", "b_platform").alias("src"),
                         F.greatest("a_platform", "b_platform").alias("dst")).distinct()
 
