@@ -1,6 +1,6 @@
 """The text rules of the jobs written as SQL expressions (DuckDB dialect).
 
-The reference queries beside each job restate its result in plain SQL over
+The SQL statements beside each job restate its result in plain SQL over
 the stored tables, registered as views under their table names; tests run
 both and compare. These helpers spell the shared rules once: white-space
 stripping, lenient numbers, strict integers, ISO times and canonical
