@@ -19,6 +19,7 @@ from tidewater.plans import aquaculture as aq
     (aq.aquaculture_yoy_growth, aq.YOY_GROWTH_SQL),
     (aq.aquaculture_flag_share, aq.FLAG_SHARE_SQL),
     (aq.aquaculture_duplicate_rows, aq.DUPLICATE_ROWS_SQL),
+    (aq.aquaculture_environment_mix, aq.ENVIRONMENT_MIX_SQL),
 ])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     compare_with_sql(job(spark, tables_dir), duck, sql)

@@ -23,6 +23,7 @@ from tidewater.plans import ocean
     (ocean.ocean_platform_summary, ocean.PLATFORM_SUMMARY_SQL),
     (ocean.ocean_temperature_spikes, ocean.TEMPERATURE_SPIKES_SQL),
     (ocean.ocean_track_distance, ocean.TRACK_DISTANCE_SQL),
+    (ocean.ocean_duplicate_observations, ocean.DUPLICATE_OBSERVATIONS_SQL),
 ])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     compare_with_sql(job(spark, tables_dir), duck, sql)

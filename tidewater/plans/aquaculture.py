@@ -16,7 +16,7 @@ from tidewater import tables
 from tidewater.functions import is_number, lenient_double, lenient_float, strict_int, ustrip
 from tidewater.operators.reshape import unpivot_years, year_columns
 from tidewater.operators.upsert import file_age, newest_wins
-from tidewater.plans.sql_rules import LONG_ROWS, year_cells
+from tidewater.plans.sql_rules import LONG_ROWS, lenient, year_cells
 from tidewater.session import scratch_folder
 from tidewater.sinks.csv import csv_write_by_key, read_by_key
 
@@ -383,3 +383,23 @@ SELECT any_value(source_file) AS source_file, any_value(country_name_en) AS coun
        any_value(environment_name_en) AS environment, any_value(unit_name) AS unit, count(*) AS copies
 FROM aquaculture_wide t GROUP BY t HAVING count(*) > 1
 """
+
+ENVIRONMENT_MIX_SQL = f"""
+WITH kept AS (
+  SELECT country, year, env, value FROM (
+    SELECT country_name_en AS country, environment_name_en AS env, unit_name AS unit, CAST(year AS INTEGER) AS year,
+           f, {lenient('v')} AS value
+    FROM (SELECT country_name_en, environment_name_en, unit_name, {year_cells()} FROM aquaculture_wide))
+  WHERE country IS NOT NULL AND unit = 'Tonnes - live weight' AND f IS NOT NULL AND value IS NOT NULL
+    AND NOT isnan(value)),
+sums AS (
+  SELECT country, year,
+         coalesce(sum(value) FILTER (WHERE env = 'Freshwater'), 0) AS freshwater_tonnes,
+         coalesce(sum(value) FILTER (WHERE env = 'Brackishwater'), 0) AS brackish_tonnes,
+         coalesce(sum(value) FILTER (WHERE env = 'Marine'), 0) AS marine_tonnes,
+         coalesce(sum(value) FILTER (WHERE env NOT IN ('Freshwater', 'Brackishwater', 'Marine')), 0) AS other_tonnes
+  FROM kept GROUP BY country, year)
+SELECT *, CASE WHEN freshwater_tonnes + brackish_tonnes + marine_tonnes + other_tonnes <> 0
+               THEN marine_tonnes / (freshwater_tonnes + brackish_tonnes + marine_tonnes + other_tonnes) END AS marine_share
+FROM sums
+"""

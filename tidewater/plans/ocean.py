@@ -497,3 +497,9 @@ reach(src, dst) AS (
 groups AS (SELECT src AS platform, min(dst) AS group_id FROM reach GROUP BY src)
 SELECT platform, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
 """
+
+DUPLICATE_OBSERVATIONS_SQL = f"""
+SELECT TRAJECTORY, DC_REFERENCE, DEPTH, TIME, count(*) AS copies, count(DISTINCT source_file) AS files
+FROM ocean_obs_raw
+GROUP BY {", ".join(RAW_COLUMNS)} HAVING count(*) > 1
+"""
