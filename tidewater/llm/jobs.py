@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.llm.licence_texts import LICENCE_TEXTS
 from tidewater.llm.licences import find_licences
 from tidewater.llm.packing import pack_pieces, token_pieces
+from tidewater.llm.quality_rules import bucket_ratios, judge_quality
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.text import stored
 from tidewater.llm.token_lengths import encoded_lengths, length_histogram
@@ -64,3 +65,16 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packed_pieces(read_table(spark, root, "documents"))
+
+
+def judged_by_rules(docs: DataFrame, root: str) -> DataFrame:
+    """``docs`` judged by counts and by likeness to the documents labelled as good."""
+    trusted = read_table(docs.sparkSession, root, "labels").where("quality = 1")
+    raw = read_table(docs.sparkSession, root, "documents")
+    return judge_quality(docs, bucket_ratios(raw, trusted))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document and whether the rules keep it."""
+    return judged_by_rules(read_table(spark, root, "documents").select("doc_id", "text"), root).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")

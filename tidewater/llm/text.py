@@ -7,6 +7,8 @@ these six characters.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def words(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row.
+
+    The optimizer may copy a column's expression to every place that refers to
+    it, and inside a lambda it would then run for every element.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def fold(doc_id: Column, folds: int) -> Column:
     """A row's fold by the CRC-32 of its id written as text."""
     return F.crc32(doc_id.cast("string")) % folds
