@@ -1,10 +1,10 @@
-"""Connected components of an edge list by iterative minimum-label propagation.
+"""Connected components of an edge list by minimum labels with shortcuts.
 
 Each round every vertex takes the smallest label among itself and its
-neighbours; it stops when no label changes, which takes at most the graph
-diameter in rounds. Every round's labels are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor only repeats
-one round.
+neighbours, then the label that its new label's vertex has. The second step
+halves the way to the smallest vertex, so long chains take few rounds. Every
+round's labels are written to the shared scratch folder, so a lost executor
+repeats one round at most.
 """
 
 from __future__ import annotations
@@ -12,25 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import scratch_dir
+from tidewater.session import stored
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v",
                          src: str = "src", dst: str = "dst") -> DataFrame:
     """``vertex, component``: component is the smallest vertex value of its component."""
-    spark = vertices.sparkSession
-    scratch_dir(spark)
-    both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = vertices.select(F.col(vertex).alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
-    while True:
-        offered = both.join(labels, both["a"] == labels["v"]).select(F.col("b").alias("v"), F.col("label"))
-        updated = (labels.unionByName(offered).groupBy("v").agg(F.min("label").alias("label"))
-                   .checkpoint())
-        changed = (updated.alias("n").join(labels.alias("o"), "v")
-                   .where(F.col("n.label") < F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            break
+    both = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
+                  .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
+                  .where(F.col("a") != F.col("b")).distinct(), "edges")
+    labels = stored(vertices.select(F.col(vertex).alias("v")).distinct()
+                    .select("v", F.col("v").alias("label"), F.lit(True).alias("changed")), "labels")
+    while not labels.where("changed").isEmpty():
+        offered = both.join(labels, both["a"] == labels["v"]).select(F.col("b").alias("v"), "label")
+        lowest = stored(labels.select("v", "label", F.col("label").alias("old")).unionByName(
+            offered, allowMissingColumns=True).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old")),
+            "labels")
+        onward = lowest.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        labels = stored(lowest.join(onward, "label").select(
+            "v", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("changed")), "labels")
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))

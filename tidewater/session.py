@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: timestamps are read and written without a
 # zone shift, AQE re-plans joins and coalesces small shuffle partitions, and
@@ -64,3 +64,14 @@ def scratch_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder path inside the shared scratch location."""
     return f"{scratch_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared scratch folder and read it back.
+
+    This cuts the lineage: executors lost later never repeat the work behind it.
+    Unlike an eager ``checkpoint()``, it computes the rows once.
+    """
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
