@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 WINDOW = 96
 STEP = 24
-EDIT_SHARE = 0.12
-GRAM = 6
+EDIT_SHARE = 0.1
+GRAM = 8  # bytes, so that a q-gram is one 64-bit number
 BLOCK_BYTES = 1 << 20  # of benchmark text that tasks hold at once
 _TEXT_BYTES = 4 << 20  # of documents that a task looks at together
 _FILTER_BITS = 22
@@ -33,10 +33,9 @@ def _plain(text: str | None) -> bytes:
 
 def _grams(text: bytes) -> np.ndarray:
     """The ``GRAM`` bytes from each place of ``text`` as one number."""
-    data = np.frombuffer(text, np.uint8)
-    grams = np.zeros(max(len(data) - GRAM + 1, 0), np.uint64)
-    for i in range(GRAM):
-        grams |= data[i:i + len(grams)].astype(np.uint64) << np.uint64(8 * i)
+    grams = np.empty(max(len(text) - GRAM + 1, 0), np.uint64)
+    for i in range(min(GRAM, len(grams))):
+        grams[i::GRAM] = np.frombuffer(text, "<u8", len(grams[i::GRAM]), i)
     return grams
 
 

@@ -8,21 +8,26 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.decontaminate import find_passages
 from tidewater.llm.licence_texts import LICENCE_TEXTS
 from tidewater.llm.licences import find_licences
+from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.llm.packing import pack_pieces, token_pieces
+from tidewater.llm.quality_model import score_documents, train_on_documents
 from tidewater.llm.quality_rules import bucket_ratios, judge_quality
 from tidewater.llm.sharding import assign_shards
-from tidewater.llm.text import stored
+from tidewater.llm.text import fold
 from tidewater.llm.token_lengths import encoded_lengths, length_histogram
 from tidewater.llm.tokens import tokenizer_definition
 from tidewater.llm.url_filter import judge_urls, with_address
+from tidewater.session import stored
 from tidewater.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+GOOD_SCORE = 0.7
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
 
@@ -78,3 +83,32 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repeat counts of every document and whether the rules keep it."""
     return judged_by_rules(read_table(spark, root, "documents").select("doc_id", "text"), root).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def _held_out() -> Column:
+    """A quarter of the documents, which the quality model never learns from."""
+    return fold(F.col("doc_id"), 4) == 2
+
+
+def scored_by_model(docs: DataFrame, root: str) -> DataFrame:
+    """``docs`` with the quality ``score`` of a model trained on the stored labels."""
+    spark = docs.sparkSession
+    labels = read_table(spark, root, "labels").where(~_held_out())
+    return score_documents(docs, train_on_documents(read_table(spark, root, "documents"), labels))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The learned quality of every document."""
+    scored = scored_by_model(read_table(spark, root, "documents").select("doc_id", "text"), root)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold passages of benchmark items, and where."""
+    return find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, root, "documents"))
