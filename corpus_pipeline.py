@@ -15,6 +15,8 @@ from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.session import stored
 from tidewater.tables import read_table
 
+SIMILAR_PERCENT = 80  # of the five-word shingles of two documents together that both have
+
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the counts and resemble trusted text."""
@@ -28,7 +30,8 @@ def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = near_duplicate_groups(docs, percent=SIMILAR_PERCENT).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.hashing import hashed_words, mixed, odd_numbers
 from tidewater.operators.components import connected_components
 from tidewater.session import stored
 
@@ -33,27 +34,8 @@ MOST_DIFFERENT = 2 * CHUNKS - 1
 BUCKET_ROWS = 20_000  # rows of a bucket, and documents of a family, that one task compares
 FAMILY_ROWS = 4_000
 BROADCAST_ROWS = 500_000  # of two 8-byte columns
-_TEXT_BYTES = 1 << 21
-
-_odd = np.random.default_rng(2).integers(1 << 62, size=VALUES + SHINGLE + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_HASHES, _PLACES, _BASE, _STEP = _odd[:VALUES], _odd[VALUES:-2], _odd[-2], _odd[-1]
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
-_powers: dict[str, np.ndarray] = {}
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _power(base: np.uint64, name: str, length: int) -> np.ndarray:
-    if len(_powers.get(name, ())) < length:
-        row = np.full(max(length, 2 * _TEXT_BYTES), base, np.uint64)
-        row[0] = 1
-        _powers[name] = np.cumprod(row)
-    return _powers[name][:length]
+_odd = odd_numbers(VALUES + SHINGLE + 1, seed=2)
+_HASHES, _PLACES, _STEP = _odd[:VALUES], _odd[VALUES:-1], _odd[-1]
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -61,34 +43,22 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
 
     A text of one to four words has one shingle, all of it; null and blank texts have none.
     """
-    start = 0
-    while start < len(texts):
-        rows, size = [], 0
-        while start < len(texts) and (not rows or size < _TEXT_BYTES):
-            rows.append((texts[start] or "").encode().lower() + b" ")
-            size += len(rows[-1])
-            start += 1
-        data = np.frombuffer(b" " + b"".join(rows), np.uint8)
-        edges = np.flatnonzero(np.diff(_SPACE[data].view(np.int8))) + 1
-        first, end = edges[::2], edges[1::2]
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(data * _power(_BASE, "up", len(data)))])
-        words = _mixed((sums[end] - sums[first]) * _power(_INVERSE, "down", len(data))[first] + (end - first).astype(np.uint64))
+    for words, bounds in hashed_words(texts):
         runs = np.zeros(max(len(words) - SHINGLE + 1, 0), np.uint64)
         for i in range(SHINGLE):
             runs = runs * _STEP + words[i:i + len(runs)]
-        runs = _mixed(runs)
-        bounds = np.searchsorted(first, np.cumsum([1] + [len(x) for x in rows]))
+        runs = mixed(runs)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= SHINGLE:
                 yield np.unique(runs[a:b - SHINGLE + 1])
             else:
-                yield _mixed((words[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else runs[:0]
+                yield mixed((words[a:b] * _PLACES[:b - a]).sum(keepdims=True) + np.uint64(b - a)) if b > a else runs[:0]
 
 
 def signature(shingles: np.ndarray) -> bytes:
     """``VALUES`` 16-bit numbers: for each of as many hashes, part of the least hash in the set."""
     least = [(shingles * h).min() for h in _HASHES]
-    return (_mixed(np.array(least)) >> np.uint64(48)).astype("<u2").tobytes()
+    return (mixed(np.array(least)) >> np.uint64(48)).astype("<u2").tobytes()
 
 
 def _sketched(key: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +78,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
 def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``bucket, member, signature``: every class once for each chunk and value left out of it."""
     for batch in batches:
-        values = _mixed(_matrix(batch.column(1)).astype(np.uint64) + np.arange(VALUES, dtype=np.uint64) * _STEP)
+        values = mixed(_matrix(batch.column(1)).astype(np.uint64) + np.arange(VALUES, dtype=np.uint64) * _STEP)
         for chunk in np.array_split(np.arange(VALUES), CHUNKS):
             whole = values[:, chunk].sum(axis=1)
             for out in chunk:
-                bucket = _mixed(whole - values[:, out] + np.uint64(out))
+                bucket = mixed(whole - values[:, out] + np.uint64(out))
                 yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), *batch.columns],
                                                  ["bucket", "member", "signature"])
 
