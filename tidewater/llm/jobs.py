@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import find_passages
+from tidewater.llm.language_model import score_texts
 from tidewater.llm.licence_texts import LICENCE_TEXTS
 from tidewater.llm.licences import find_licences
 from tidewater.llm.near_duplicates import near_duplicate_groups
@@ -112,3 +113,10 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document; a seventh of them is held out from training."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return score_texts(read_table(spark, root, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
