@@ -73,5 +73,5 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Unlike an eager ``checkpoint()``, it computes the rows once.
     """
     path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
