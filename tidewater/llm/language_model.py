@@ -22,15 +22,15 @@ from tidewater.llm.hashing import hashed_words
 from tidewater.llm.ngram_trie import PROBABILITY, PairTrie
 from tidewater.session import stored
 
-BATCH_ROWS = 4_000
+BATCH_ROWS = 2_000
 BATCHES_PER_SHARD = 4
-LEAST_SHARDS = 32
+LEAST_SHARDS = 64
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 
 _BATCH = "batch long, keys binary, training binary, lengths binary, tokens binary, words binary"
 _WORDS_ASKED = "shard int, batch long, words binary, counts binary"
-_WORDS_ANSWERED = "batch long, shard int, counts binary, numbers binary, types long, total long"
-_PAIRS_ASKED = "shard int, batch long, contexts binary, words binary, counts binary"
+_WORDS_ANSWERED = "batch long, shard int, counts binary, numbers binary, types long, total long, known long"
+_PAIRS_ASKED = "shard int, batch long, contexts binary, sizes binary, words binary, counts binary"
 _PAIRS_ANSWERED = "batch long, shard int, codes binary, left_over binary"
 
 
@@ -38,6 +38,20 @@ def _array(cell: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(cell.as_py(), kind)
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned numbers below 2 ** 32 in four bytes each, their zero top byte left out if all have one."""
+    cells = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
+    return cells if cells[:, 3].any() else np.ascontiguousarray(cells[:, :3])
+
+
+def _tokens(cell: pa.Scalar, count: int) -> np.ndarray:
+    """What :func:`_narrow` packed."""
+    packed = _array(cell, "u1").reshape(count, -1)
+    cells = np.zeros((count, 4), np.uint8)
+    cells[:, :packed.shape[1]] = packed
+    return cells.view("<u4").ravel().astype(np.int64)
+
+
 def _row(schema: str, *values) -> pa.RecordBatch:
     names, kinds = zip(*[field.split() for field in schema.split(", ")])
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
@@ -60,15 +74,15 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.array([len(x) for x in texts], np.int32).reshape(-1, 2).sum(axis=1, dtype=np.int32)
             words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
             yield _row(_BATCH, uuid.uuid4().int >> 65, part.column(0).to_numpy(),
-                       part.column(2).to_numpy(zero_copy_only=False), lengths, tokens.astype(np.int32), words)
+                       part.column(2).to_numpy(zero_copy_only=False), lengths, _narrow(tokens), words)
 
 
 def _ask_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
         for i in range(rows.num_rows):
             batch, _, training, lengths, tokens, words = (rows.column(c)[i] for c in range(6))
-            words, tokens = _array(words, "<u8"), _array(tokens, "<i4")
-            learned = np.repeat(_array(training, "?"), _array(lengths, "<i4"))
+            words, lengths = _array(words, "<u8"), _array(lengths, "<i4")
+            tokens, learned = _tokens(tokens, lengths.sum()), np.repeat(_array(training, "?"), lengths)
             counts = np.bincount(tokens[learned], minlength=len(words))
             shard = words % np.uint64(shards)
             for s in np.unique(shard):
@@ -85,7 +99,8 @@ def _answer_words(shards: int, asked: pa.Table) -> pa.Table:
     numbers = np.arange(len(known)) * shards + shard
     cuts = np.cumsum([len(x) for x in words])[:-1]
     return _table(_WORDS_ANSWERED, [
-        _row(_WORDS_ANSWERED, batch.as_py(), shard, counts[at], numbers[at], int((counts > 0).sum()), int(counts.sum()))
+        _row(_WORDS_ANSWERED, batch.as_py(), shard, counts[at], numbers[at], int((counts > 0).sum()), int(counts.sum()),
+             len(known))
         for batch, at in zip(asked.column("batch"), np.split(place, cuts))])
 
 
@@ -101,30 +116,36 @@ def _word_facts(batch: pa.Table, answers: pa.Table, shards: int) -> tuple[np.nda
 
 def _pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A batch's distinct pairs of places in ``words`` and each token's pair. A text's first context is the end."""
-    tokens = _array(batch.column("tokens")[0], "<i4").astype(np.int64)
+    tokens = _tokens(batch.column("tokens")[0], _array(batch.column("lengths")[0], "<i4").sum())
     words = _array(batch.column("words")[0], "<u8")
     contexts = np.concatenate([[np.searchsorted(words, _END)], tokens[:-1]])
     pairs, at = np.unique(contexts * len(words) + tokens, return_inverse=True)
     return pairs // len(words), pairs % len(words), at, tokens
 
 
-def _ask_pairs(shards: int, batch: pa.Table, answers: pa.Table) -> pa.Table:
+def _ask_pairs(shards: int, kind: str, batch: pa.Table, answers: pa.Table) -> pa.Table:
     _, numbers = _word_facts(batch, answers, shards)
     contexts, words, at, _ = _pairs(batch)
     learned = np.repeat(_array(batch.column("training")[0], "?"), _array(batch.column("lengths")[0], "<i4"))
     counts = np.bincount(at[learned], minlength=len(words)).astype("<i4")
-    contexts, words = numbers[contexts], numbers[words]
-    shard, rows = contexts % shards, []
-    for s in np.unique(shard):
-        here = shard == s
-        rows.append(_row(_PAIRS_ASKED, int(s), batch.column("batch")[0].as_py(), contexts[here], words[here], counts[here]))
+    first = np.flatnonzero(np.diff(contexts, prepend=-1))
+    contexts, sizes = numbers[contexts[first]], np.diff(np.append(first, len(words))).astype("<i4")
+    words, rows = numbers[words].astype(kind), []
+    for s in np.unique(contexts % shards):
+        here = contexts % shards == s
+        inside = np.repeat(here, sizes)
+        rows.append(_row(_PAIRS_ASKED, int(s), batch.column("batch")[0].as_py(), contexts[here], sizes[here],
+                         words[inside], counts[inside]))
     return _table(_PAIRS_ASKED, rows)
 
 
-def _answer_pairs(asked: pa.Table) -> pa.Table:
+def _answer_pairs(kind: str, asked: pa.Table) -> pa.Table:
     """Build this shard's trie from what the training texts hold and look up every batch's pairs."""
-    columns = {c: [_array(x, k) for x in asked.column(c)] for c, k in (("contexts", "<i8"), ("words", "<i8"), ("counts", "<i4"))}
-    contexts, words, counts = (np.concatenate(columns[c]) for c in ("contexts", "words", "counts"))
+    asked_contexts = [np.repeat(_array(c, "<i8"), _array(n, "<i4"))
+                      for c, n in zip(asked.column("contexts"), asked.column("sizes"))]
+    asked_words = [_array(x, kind).astype(np.int64) for x in asked.column("words")]
+    counts = np.concatenate([_array(x, "<i4") for x in asked.column("counts")])
+    contexts, words = np.concatenate(asked_contexts), np.concatenate(asked_words)
     order = np.flatnonzero(counts)
     order = order[np.lexsort((words[order], contexts[order]))]
     contexts, words, counts = contexts[order], words[order], counts[order].astype(np.int64)
@@ -132,7 +153,7 @@ def _answer_pairs(asked: pa.Table) -> pa.Table:
     trie = PairTrie(contexts[first], words[first], np.add.reduceat(counts, first) if len(first) else counts)
     return _table(_PAIRS_ANSWERED, [
         _row(_PAIRS_ANSWERED, batch.as_py(), asked.column("shard")[0].as_py(), *trie.look_up(c, w))
-        for batch, c, w in zip(asked.column("batch"), columns["contexts"], columns["words"])])
+        for batch, c, w in zip(asked.column("batch"), asked_contexts, asked_words)])
 
 
 def _score(key: str, shards: int, types: int, total: int, batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -173,12 +194,13 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     shards = max(LEAST_SHARDS, batches.count() // BATCHES_PER_SHARD)
     asked = batches.mapInArrow(partial(_ask_words, shards), _WORDS_ASKED)
     answers = stored(asked.groupBy("shard").applyInArrow(lambda told: _answer_words(shards, told), _WORDS_ANSWERED), "word-answers")
-    types, total = answers.groupBy("shard").agg(F.first("types").alias("types"), F.first("total").alias("total")).agg(
-        F.coalesce(F.sum("types"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
+    types, total, known = answers.select("shard", "types", "total", "known").distinct().agg(
+        *[F.coalesce(x, F.lit(0)) for x in (F.sum("types"), F.sum("total"), F.max("known"))]).first()
+    kind = "<u4" if known * shards < 1 << 32 else "<u8"
     asked = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
-        lambda batch, told: _ask_pairs(shards, batch, told), _PAIRS_ASKED)
-    pairs = asked.groupBy("shard").applyInArrow(lambda told: _answer_pairs(told), _PAIRS_ANSWERED)
-    told = answers.drop("types", "total").unionByName(pairs, allowMissingColumns=True)
+        lambda batch, told: _ask_pairs(shards, kind, batch, told), _PAIRS_ASKED)
+    pairs = asked.groupBy("shard").applyInArrow(lambda told: _answer_pairs(kind, told), _PAIRS_ANSWERED)
+    told = answers.drop("types", "total", "known").unionByName(pairs, allowMissingColumns=True)
     return batches.groupBy("batch").cogroup(told.groupBy("batch")).applyInArrow(
         lambda batch, told: _score(key, shards, types, total, batch, told),
         f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
