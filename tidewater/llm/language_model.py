@@ -26,6 +26,7 @@ BATCH_ROWS = 2_000
 BATCHES_PER_SHARD = 4
 LEAST_SHARDS = 64
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
+_ZSTD = pa.Codec("zstd", compression_level=1)
 
 _BATCH = "batch long, keys binary, training binary, lengths binary, tokens binary, words binary"
 _WORDS_ASKED = "shard int, batch long, words binary, counts binary"
@@ -34,28 +35,20 @@ _PAIRS_ASKED = "shard int, batch long, contexts binary, sizes binary, words bina
 _PAIRS_ANSWERED = "batch long, shard int, codes binary, left_over binary"
 
 
-def _array(cell: pa.Scalar, kind: str) -> np.ndarray:
-    return np.frombuffer(cell.as_py(), kind)
-
+def _bytes(values: np.ndarray) -> bytes:
+    raw = values.tobytes()
+    return len(raw).to_bytes(8, "little") + _ZSTD.compress(raw, asbytes=True)
 
-def _narrow(numbers: np.ndarray) -> np.ndarray:
-    """Unsigned numbers below 2 ** 32 in four bytes each, their zero top byte left out if all have one."""
-    cells = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
-    return cells if cells[:, 3].any() else np.ascontiguousarray(cells[:, :3])
 
-
-def _tokens(cell: pa.Scalar, count: int) -> np.ndarray:
-    """What :func:`_narrow` packed."""
-    packed = _array(cell, "u1").reshape(count, -1)
-    cells = np.zeros((count, 4), np.uint8)
-    cells[:, :packed.shape[1]] = packed
-    return cells.view("<u4").ravel().astype(np.int64)
+def _array(cell: pa.Scalar, kind: str) -> np.ndarray:
+    data = cell.as_py()
+    return np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), kind)
 
 
 def _row(schema: str, *values) -> pa.RecordBatch:
     names, kinds = zip(*[field.split() for field in schema.split(", ")])
     types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
-    cells = [v.tobytes() if isinstance(v, np.ndarray) else v for v in values]
+    cells = [_bytes(v) if isinstance(v, np.ndarray) else v for v in values]
     return pa.RecordBatch.from_arrays([pa.array([c], types[k]) for c, k in zip(cells, kinds)], list(names))
 
 
@@ -74,7 +67,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths = np.array([len(x) for x in texts], np.int32).reshape(-1, 2).sum(axis=1, dtype=np.int32)
             words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
             yield _row(_BATCH, uuid.uuid4().int >> 65, part.column(0).to_numpy(),
-                       part.column(2).to_numpy(zero_copy_only=False), lengths, _narrow(tokens), words)
+                       part.column(2).to_numpy(zero_copy_only=False), lengths, tokens.astype("<i4"), words)
 
 
 def _ask_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +75,7 @@ def _ask_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for i in range(rows.num_rows):
             batch, _, training, lengths, tokens, words = (rows.column(c)[i] for c in range(6))
             words, lengths = _array(words, "<u8"), _array(lengths, "<i4")
-            tokens, learned = _tokens(tokens, lengths.sum()), np.repeat(_array(training, "?"), lengths)
+            tokens, learned = _array(tokens, "<i4"), np.repeat(_array(training, "?"), lengths)
             counts = np.bincount(tokens[learned], minlength=len(words))
             shard = words % np.uint64(shards)
             for s in np.unique(shard):
@@ -116,7 +109,7 @@ def _word_facts(batch: pa.Table, answers: pa.Table, shards: int) -> tuple[np.nda
 
 def _pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """A batch's distinct pairs of places in ``words`` and each token's pair. A text's first context is the end."""
-    tokens = _tokens(batch.column("tokens")[0], _array(batch.column("lengths")[0], "<i4").sum())
+    tokens = _array(batch.column("tokens")[0], "<i4").astype(np.int64)
     words = _array(batch.column("words")[0], "<u8")
     contexts = np.concatenate([[np.searchsorted(words, _END)], tokens[:-1]])
     pairs, at = np.unique(contexts * len(words) + tokens, return_inverse=True)
