@@ -23,7 +23,9 @@ def parse_time(c) -> Column:
 
 
 def floor_hour(c) -> Column:
-    return F.date_trunc("hour", _col(c)).cast("timestamp_ntz")
+    """The start of a TIMESTAMP_NTZ's hour, whatever the session's time zone."""
+    time = _col(c)
+    return time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.date_part(F.lit("SECOND"), time))
 
 
 def snapshot_name(date_col) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import stored
+
 # monotonically_increasing_id() puts the partition id above the lower 33 bits.
 _ROW_BITS = 33
 
@@ -19,6 +21,7 @@ def with_global_position(df: DataFrame, order: list, name: str = "position") ->
     """Number rows 1..n in ``order`` (ties broken by every column for a stable result)."""
     tie_break = [F.col(c) for c in df.columns]
     ordered = df.orderBy(*order, *tie_break).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = stored(ordered, "ordered")  # sizes and positions must come from one run of the sort
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _ROW_BITS))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
