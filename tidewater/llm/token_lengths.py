@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tokens import word_encoder
+from tidewater.session import stored
 
 BAND = 1024
 
@@ -39,7 +40,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     Suffix sums run inside bands of lengths, then over the bands, so no task
     gets all lengths. An empty table gives no rows.
     """
-    counts = (lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    once = stored(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")), "length-counts")
+    counts = (once
               .withColumn("tokens", F.col("length") * F.col("documents"))
               .withColumn("_band", F.floor(F.col("length") / BAND)))
     beyond = Window.orderBy(F.desc("_band")).rowsBetween(Window.unboundedPreceding, -1)
