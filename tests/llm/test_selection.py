@@ -71,6 +71,10 @@ def test_model_tells_held_out_documents_apart():
     assert np.isfinite(model.scores([None, "", "?", "word " * 50_000])).all()
 
 
+def test_model_without_labels_scores_one_half():
+    assert fit_quality_model([], np.array([])).scores(["text", None]).tolist() == [0.5, 0.5]
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/", "allow"), ("org", "/fr/", "block")]
 
 

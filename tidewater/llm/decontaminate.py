@@ -104,7 +104,6 @@ class PassageIndex:
         across = np.arange(width)
         places = diagonal[:, None] + across + 2 * WINDOW
         costs = np.zeros((len(window), width), np.int64)
-        ends = costs.copy()
         for i in range(WINDOW):
             here = i < self.lengths[window]
             step = costs + (padded[places + i] != self.windows[window, i][:, None])

@@ -11,12 +11,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -129,6 +127,9 @@ def fit_quality_model(texts: list[str | None], labels: np.ndarray, seed: int = 7
     """Fit word vectors, the network (four fifths of the rows) and the temperature (the others)."""
     words, vectors = word_vectors(texts, seed)
     model = QualityModel(words, vectors, np.zeros(DIMENSIONS), np.ones(DIMENSIONS), [])
+    if not len(texts):  # nothing to learn from: every text scores one half
+        model.weights = [np.zeros((DIMENSIONS, 1)), np.zeros(1), np.zeros(1), np.zeros(())]
+        return model
     pooled, labels = model.pooled(texts).astype(float), np.asarray(labels, dtype=float)
     rng = np.random.default_rng(seed)
     fitted = rng.permutation(len(texts)) % 5 > 0
