@@ -36,13 +36,16 @@ _PAIRS_ANSWERED = "batch long, shard int, codes binary, left_over binary"
 
 
 def _bytes(values: np.ndarray) -> bytes:
-    raw = values.tobytes()
+    """Compressed numbers. All lowest bytes come first, so that the rarely used high ones cost little."""
+    raw = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + _ZSTD.compress(raw, asbytes=True)
 
 
 def _array(cell: pa.Scalar, kind: str) -> np.ndarray:
     data = cell.as_py()
-    return np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), kind)
+    raw = np.frombuffer(_ZSTD.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True), np.uint8)
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(raw.reshape(size, len(raw) // size).T).view(kind).ravel()
 
 
 def _row(schema: str, *values) -> pa.RecordBatch:
@@ -65,7 +68,9 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words, bounds in hashed_words(part.column(1).to_pylist()):
                 texts += [x for a, b in zip(bounds[:-1], bounds[1:]) for x in (words[a:b], np.array([_END]))]
             lengths = np.array([len(x) for x in texts], np.int32).reshape(-1, 2).sum(axis=1, dtype=np.int32)
-            words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+            words, tokens, counts = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which compress well
+            words, tokens = words[order], np.argsort(order)[tokens]
             yield _row(_BATCH, uuid.uuid4().int >> 65, part.column(0).to_numpy(),
                        part.column(2).to_numpy(zero_copy_only=False), lengths, tokens.astype("<i4"), words)
 
@@ -111,7 +116,7 @@ def _pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     """A batch's distinct pairs of places in ``words`` and each token's pair. A text's first context is the end."""
     tokens = _array(batch.column("tokens")[0], "<i4").astype(np.int64)
     words = _array(batch.column("words")[0], "<u8")
-    contexts = np.concatenate([[np.searchsorted(words, _END)], tokens[:-1]])
+    contexts = np.concatenate([np.flatnonzero(words == _END), tokens[:-1]])
     pairs, at = np.unique(contexts * len(words) + tokens, return_inverse=True)
     return pairs // len(words), pairs % len(words), at, tokens
 
