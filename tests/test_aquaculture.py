@@ -20,6 +20,8 @@ from tidewater.plans import aquaculture as aq
     (aq.aquaculture_flag_share, aq.FLAG_SHARE_SQL),
     (aq.aquaculture_duplicate_rows, aq.DUPLICATE_ROWS_SQL),
     (aq.aquaculture_environment_mix, aq.ENVIRONMENT_MIX_SQL),
+    (aq.aquaculture_production_pivot, aq.PRODUCTION_PIVOT_SQL),
+    (aq.aquaculture_revisions, aq.REVISIONS_SQL),
 ])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     compare_with_sql(job(spark, tables_dir), duck, sql)

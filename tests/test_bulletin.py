@@ -54,9 +54,34 @@ def test_records_follow_the_literal_rules(spark):
 
 def test_crawl_failures_name_each_reason(spark):
     reasons = {(r["page_id"], r["reason"]) for r in bulletin.crawl_failures(_pages(spark)).collect()}
-    assert (3, "http_error") in reasons or any(pid == 3 for pid, _ in reasons)
-    assert any(pid == 2 for pid, _ in reasons)
-    assert any(pid == 4 for pid, _ in reasons)
+    assert reasons == {(2, "superseded"), (3, "http_error"), (4, "no_items"), (4, "late")}
+
+
+def _forecast_days(spark, winds):
+    """Made-up pages of one area, one a day, that differ in their wind level."""
+    page = ('<div class="grp-list-item"><ul class="uk-list"><li><div class="text-weather-location"><a>Huế</a>'
+            "<p>{rain}<br>Tầm nhìn xa: Trên 10km<br>Gió Đông Bắc cấp {wind}. Sóng cao 1,0 - {wave}m</p></div></li></ul></div>")
+    rows = []
+    for i, (day, wind, wave) in enumerate(winds):
+        at = dt.datetime(2025, 4, day, 6)
+        rain = "Có mưa" if day % 2 else "Không"
+        rows.append((i, "u", at.date(), at, 200, page.format(rain=rain, wind=wind, wave=wave)))
+    return spark.createDataFrame(rows, SCHEMA)
+
+
+def test_area_reports_follow_the_days(spark):
+    pages = _forecast_days(spark, [(1, "4", "1,5"), (2, "6-7", "1,5"), (3, "5", "2,0"), (5, "6", "1,5"), (6, "6", "1,5")])
+    day = lambda n: dt.date(2025, 4, n)
+    assert_same_rows(bulletin.danger_spells(pages).select("area_key", "start_date", "end_date", "days", "max_force", "max_wave").collect(),
+                     [("Huế", day(2), day(3), 2, 7.0, 2.0), ("Huế", day(5), day(6), 2, 6.0, 1.5)])
+    assert_same_rows(bulletin.wind_changes(pages).collect(), [
+        ("Huế", day(2), day(1), "6-7", "4"), ("Huế", day(3), day(2), "5", "6-7"), ("Huế", day(5), day(3), "6", "5")])
+    assert_same_rows(bulletin.area_history(pages).collect(), [("Huế", 5, 3, 0, day(1), day(6))])
+    latest = bulletin.latest_per_area(pages).collect()
+    assert [(r["area_key"], r["snapshot_date"], r["page_id"], r["wind_level"]) for r in latest] == [("Huế", day(6), 4, "6")]
+    ranges = {r["page_id"]: (r["wind_low"], r["wind_high"], r["wave_low"], r["wave_high"], r["visibility_km"], r["gust_low"])
+              for r in bulletin.numeric_ranges(pages).collect()}
+    assert ranges[1] == (6.0, 7.0, 1.0, 1.5, 10.0, None)
 
 
 def test_snapshot_file_names(spark):

@@ -24,6 +24,8 @@ from tidewater.plans import ocean
     (ocean.ocean_temperature_spikes, ocean.TEMPERATURE_SPIKES_SQL),
     (ocean.ocean_track_distance, ocean.TRACK_DISTANCE_SQL),
     (ocean.ocean_duplicate_observations, ocean.DUPLICATE_OBSERVATIONS_SQL),
+    (ocean.ocean_realtime_qc, ocean.REALTIME_QC_SQL),
+    (ocean.ocean_mixed_layer, ocean.MIXED_LAYER_SQL),
 ])
 def test_matches_reference_sql(spark, duck, tables_dir, job, sql):
     compare_with_sql(job(spark, tables_dir), duck, sql)

@@ -45,7 +45,7 @@ def lenient_double(c) -> Column:
     """Text to DOUBLE: numbers parse, ``NaN`` is NaN, everything else NULL."""
     raw = _col(c)
     return (F.when(_only(raw, DECIMAL_CHARS), raw.try_cast("double"))
-            .when(F.trim(raw) == F.lit("NaN"), F.lit(float("nan"))))
+            .when(F.trim(raw, F.lit(NUMBER_SPACE)) == F.lit("NaN"), F.lit(float("nan"))))
 
 
 def lenient_float(c) -> Column:

@@ -28,6 +28,13 @@ def floor_hour(c) -> Column:
     return time - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(time), F.date_part(F.lit("SECOND"), time))
 
 
+def epoch_micros(c) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ since 1970, whatever the session's time zone."""
+    time = _col(c)
+    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long")
+
+
 def snapshot_name(date_col) -> Column:
     """``data_DD_MM_YYYY.csv`` for a forecast day."""
     return F.concat(F.lit("data_"), F.date_format(_col(date_col), "dd_MM_yyyy"), F.lit(".csv"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -53,28 +53,27 @@ def unpivot_years(df: DataFrame, id_cols: list[str], value_pattern: str = r"y(\d
 
 
 def flatten_time_depth(df: DataFrame, keep: list[str], time_vars: list[str], depth_vars: list[str],
-                       time_index: str = "time_index", depth_index: str = "DEPTH") -> DataFrame:
+                       time_index: str = "time_index", depth_index: str = "DEPTH", times: Column | None = None) -> DataFrame:
     """Flatten per-file arrays to one row per time index and depth index.
 
     ``time_vars`` are arrays along time; ``depth_vars`` are arrays along time
     whose elements are arrays along depth. The depth range of a row is the
     longest inner array of the first depth variable; missing elements, short
-    inner arrays and NULL arrays give NULL (``get`` never raises).
+    inner arrays and NULL arrays give NULL. ``times`` picks the times wanted by
+    their ``time_vars``. A time's row carries its own depths only.
     """
-    lead = depth_vars[0]
-    depth_len = F.aggregate(F.transform(F.col(lead), lambda a: F.coalesce(F.size(a), F.lit(0))),
+    depth_len = F.aggregate(F.transform(F.col(depth_vars[0]), lambda a: F.coalesce(F.size(a), F.lit(0))),
                             F.lit(0), lambda acc, x: F.greatest(acc, x))
-    times = F.sequence(F.lit(0), F.greatest(F.size(F.col(time_vars[0])), F.lit(0)) - 1)
-    stage = (df.select(*keep, *time_vars, *depth_vars, depth_len.alias("_depth_len"))
-             .select("*", F.explode(F.when(F.size(F.col(time_vars[0])) > 0, times)
-                                    .otherwise(F.array().cast("array<int>"))).alias(time_index)))
-    stage = stage.select("*", F.explode(F.when(F.col("_depth_len") > 0,
-                                               F.sequence(F.lit(0), F.col("_depth_len") - 1))
-                                        .otherwise(F.array().cast("array<int>"))).alias(depth_index))
-    out = [F.col(c) for c in keep]
-    out += [F.get(F.col(v), F.col(time_index)).alias(v) for v in time_vars]
-    out += [F.get(F.get(F.col(v), F.col(time_index)), F.col(depth_index)).alias(v) for v in depth_vars]
-    return stage.select(*out, F.col(time_index), F.col(depth_index))
+    arrays = df.select(*keep, depth_len.alias("_depths"), F.size(time_vars[0]).alias("_times"), *[
+        F.coalesce(F.col(v), F.array().cast(df.schema[v].dataType)).alias(v) for v in time_vars + depth_vars])
+    rows = arrays.select(*keep, "_depths", "_times", F.posexplode(F.arrays_zip(*time_vars, *depth_vars)).alias(time_index, "_at"))
+    rows = rows.where(F.col(time_index) < F.col("_times")).select(
+        *keep, "_depths", time_index, *[F.col("_at")[v].alias(v) for v in time_vars + depth_vars])
+    if times is not None:
+        rows = rows.where(times)
+    levels = F.when(F.col("_depths") > 0, F.sequence(F.lit(0), F.col("_depths") - 1))
+    return rows.select("*", F.explode(levels).alias(depth_index)).select(
+        *keep, *time_vars, *[F.get(F.col(v), F.col(depth_index)).alias(v) for v in depth_vars], time_index, depth_index)
 
 
 def key_join(frames: list[DataFrame], keys: list[str], how: str = "inner") -> DataFrame:

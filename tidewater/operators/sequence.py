@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import epoch_micros
+
 
 def _bucket(order_col: str, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(F.col(order_col).cast("timestamp")) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    return F.floor(epoch_micros(order_col) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
 def with_previous(df: DataFrame, keys: list[str], order_col: str, values: list[str],

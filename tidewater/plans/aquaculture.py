@@ -16,7 +16,7 @@ from tidewater import tables
 from tidewater.functions import is_number, lenient_double, lenient_float, strict_int, ustrip
 from tidewater.operators.reshape import unpivot_years, year_columns
 from tidewater.operators.upsert import file_age, newest_wins
-from tidewater.plans.sql_rules import LONG_ROWS, lenient, year_cells
+from tidewater.plans.sql_rules import DOWNLOAD_YEARS, LONG_ROWS, lenient, year_cells
 from tidewater.session import scratch_folder
 from tidewater.sinks.csv import csv_write_by_key, read_by_key
 
@@ -236,9 +236,27 @@ def long_upsert(wide: DataFrame, listing: DataFrame) -> DataFrame:
     return best.select(*[F.col(k).alias(v) for k, v in SERIES_OUT.items()], "year", "value", "flag", SOURCE)
 
 
+def revisions(wide: DataFrame, listing: DataFrame) -> DataFrame:
+    """Figures that a newer download changed, each with the value and flag of the download before."""
+    figure = F.max(F.struct("value", "flag")).alias("_new")
+    files = file_age(kept_values(wide).groupBy(*SERIES, "year", SOURCE).agg(figure), listing)
+    by_age = Window.partitionBy(*SERIES, "year").orderBy("_file_time", SOURCE)
+    pairs = files.withColumns({"_old": F.lag("_new").over(by_age), "old_file": F.lag(SOURCE).over(by_age)})
+    value, old = F.col("_new.value"), F.col("_old.value")
+    return pairs.where(F.col("old_file").isNotNull() & (F.col("_new") != F.col("_old"))).select(
+        *[F.col(k).alias(v) for k, v in SERIES_OUT.items()], "year", SOURCE, value.alias("value"),
+        F.col("_new.flag").alias("flag"), "old_file", old.alias("old_value"), F.col("_old.flag").alias("old_flag"),
+        F.when(old != 0, value / old - 1).alias("change"))
+
+
+def production_pivot(totals: DataFrame, years: list[int]) -> DataFrame:
+    """Live-weight tonnes by country, one column per year; the given years spare a search for them."""
+    return totals.groupBy("country").pivot("year", years).agg(F.first("total_tonnes")).select(
+        "country", *[F.col(f"`{y}`").alias(f"y{y}") for y in years])
+
+
 def versus_indicator(wide: DataFrame, countries: DataFrame, farmed: DataFrame) -> DataFrame:
     """Download tonnage against the farmed-fish indicator per ISO code and year."""
-    from tidewater.functions import strict_int
     totals = tonnage_totals(wide)
     codes = F.broadcast(countries.where(F.col("iso3").isNotNull())
                         .select(F.col("name_en").alias("country"), "iso3"))
@@ -323,6 +341,15 @@ def aquaculture_long_upsert(spark: SparkSession, root: str) -> DataFrame:
     return long_upsert(_wide(spark, root), tables.read_table(spark, root, tables.LANDING_FILES))
 
 
+def aquaculture_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return revisions(_wide(spark, root), tables.read_table(spark, root, tables.LANDING_FILES))
+
+
+def aquaculture_production_pivot(spark: SparkSession, root: str) -> DataFrame:
+    wide = _wide(spark, root)
+    return production_pivot(tonnage_totals(wide), sorted((y for y, _, _ in year_columns(wide)), reverse=True))
+
+
 def fishery_vs_aquaculture(spark: SparkSession, root: str) -> DataFrame:
     return versus_indicator(_wide(spark, root), tables.read_table(spark, root, tables.COUNTRY_NAMES),
                             tables.read_table(spark, root, tables.FARMED_FISH))
@@ -384,6 +411,32 @@ SELECT any_value(source_file) AS source_file, any_value(country_name_en) AS coun
 FROM aquaculture_wide t GROUP BY t HAVING count(*) > 1
 """
 
+PRODUCTION_PIVOT_SQL = f"""
+SELECT country, {', '.join(f'max(total_tonnes) FILTER (WHERE year = {y}) AS y{y}' for y in DOWNLOAD_YEARS)}
+FROM ({COUNTRY_YEAR_TOTALS_SQL}) GROUP BY country
+"""
+
+REVISIONS_SQL = f"""
+WITH kept AS (
+  SELECT * EXCLUDE (v), {lenient('v')} AS value FROM (
+    SELECT country_name_en AS country, species_name_en AS species, area_name_en AS area, environment_name_en AS environment,
+           unit_name AS unit, source_file, {year_cells()} FROM aquaculture_wide)
+  WHERE country IS NOT NULL AND unit IS NOT NULL AND f IS NOT NULL),
+files AS (
+  SELECT country, species, area, environment, unit, CAST(year AS INTEGER) AS year, source_file,
+         max({{'value': value, 'flag': f}}) AS new
+  FROM kept WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+pairs AS (
+  SELECT files.*, lag(new) OVER w AS old, lag(source_file) OVER w AS old_file
+  FROM files LEFT JOIN landing_files ON path = source_file
+  WINDOW w AS (PARTITION BY country, species, area, environment, unit, year
+               ORDER BY modification_time NULLS FIRST, source_file))
+SELECT country, species, area, environment, unit, year, source_file, new.value AS value, new.flag AS flag, old_file,
+       old.value AS old_value, old.flag AS old_flag,
+       CASE WHEN old.value <> 0 THEN new.value / old.value - 1 END AS change
+FROM pairs WHERE old_file IS NOT NULL AND (new.value <> old.value OR new.flag <> old.flag)
+"""
+
 ENVIRONMENT_MIX_SQL = f"""
 WITH kept AS (
   SELECT country, year, env, value FROM (

@@ -44,24 +44,29 @@ def fields(lined: DataFrame, derive_gust: bool = False) -> DataFrame:
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """Successful pages, keeping the latest fetch (then larger page id) per url and day."""
-    ok = pages.where(F.col("status") == 200)
-    w = Window.partitionBy("url", "snapshot_date").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return ok.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """``page_id, fetched_at`` of the latest successful fetch (then larger page id) per url and day."""
+    latest = F.max(F.struct("fetched_at", "page_id")).alias("_latest")
+    best = pages.where(F.col("status") == 200).groupBy("url", "snapshot_date").agg(latest)
+    return best.select("_latest.page_id", "_latest.fetched_at")
+
+
+def fetched_records(pages: DataFrame, derive_gust: bool = False) -> DataFrame:
+    """The nine fields of every item of the latest fetches, with ``fetched_at``.
+
+    Pages are parsed where they are stored and replaced fetches leave afterwards, so no page text is shuffled.
+    """
+    parsed = fields(clean_lines(items(pages.where(F.col("status") == 200))), derive_gust)
+    return parsed.select("snapshot_date", "page_id", "item_index", "area", *FIELDS).join(latest_fetches(pages), "page_id")
 
 
 def records(pages: DataFrame, derive_gust: bool = False) -> DataFrame:
     """One ten-field record per item of each kept page, dated by its snapshot day."""
-    kept = latest_fetches(pages)
-    rec = fields(clean_lines(items(kept)), derive_gust)
-    return rec.select("snapshot_date", "page_id", "item_index", "area", *FIELDS)
+    return fetched_records(pages, derive_gust).select("snapshot_date", "page_id", "item_index", "area", *FIELDS)
 
 
 def area_day_records(pages: DataFrame) -> DataFrame:
     """One record per stripped area name and day: latest fetch, larger page id, first item."""
-    rec = records(pages).withColumn("area_key", ustrip("area")).where(F.col("area_key").isNotNull())
-    fetched = pages.select("page_id", "fetched_at")
-    rec = rec.join(fetched, "page_id")
+    rec = fetched_records(pages).withColumn("area_key", ustrip("area")).where(F.col("area_key").isNotNull())
     order = F.struct(F.col("fetched_at"), F.col("page_id"), (-F.col("item_index")).alias("neg_item"),
                      *[F.col(c) for c in FIELDS], F.col("item_index"))
     best = rec.groupBy("area_key", "snapshot_date").agg(F.max(order).alias("_b"))
@@ -100,6 +105,20 @@ def wind_changes(pages: DataFrame) -> DataFrame:
     return changed.select("area_key", "snapshot_date", "prev_date", "wind_level", "prev_wind_level")
 
 
+def danger_spells(pages: DataFrame, force: float = 6.0, wave: float = 2.0) -> DataFrame:
+    """Runs of consecutive days per area with wind or gusts of ``force``, or waves of ``wave`` metres, or more."""
+    high = {c: B.range_bounds(F.col(c))[1] for c in ("wind_level", "gust_level", "wave_height")}
+    days = area_day_records(pages).select(
+        "area_key", "snapshot_date", F.greatest(high["wind_level"], high["gust_level"]).alias("force"),
+        high["wave_height"].alias("wave"))
+    rough = days.where((F.col("force") >= force) | (F.col("wave") >= wave))
+    by_day = Window.partitionBy("area_key").orderBy("snapshot_date")
+    runs = rough.withColumn("_run", F.date_sub("snapshot_date", F.row_number().over(by_day)))
+    return runs.groupBy("area_key", "_run").agg(
+        F.min("snapshot_date").alias("start_date"), F.max("snapshot_date").alias("end_date"),
+        F.count(F.lit(1)).alias("days"), F.max("force").alias("max_force"), F.max("wave").alias("max_wave")).drop("_run")
+
+
 def numeric_ranges(pages: DataFrame) -> DataFrame:
     rec = records(pages)
     wind = B.range_bounds(F.col("wind_level"))
@@ -191,6 +210,10 @@ def bulletin_wind_changes(spark, root):
     return wind_changes(_pages(spark, root))
 
 
+def bulletin_danger_spells(spark, root):
+    return danger_spells(_pages(spark, root))
+
+
 def bulletin_numeric_ranges(spark, root):
     return numeric_ranges(_pages(spark, root))
 

@@ -16,11 +16,12 @@ from tidewater import tables
 from tidewater.functions import (EARTH_RADIUS_KM, canonical_code, flag_is_good, haversine_km, is_number, lenient_double,
                                  parse_time, strict_int)
 from tidewater.functions.geo import unit_vector_km
+from tidewater.functions.time import epoch_micros
 from tidewater.operators.components import connected_components
 from tidewater.operators.reshape import flatten_time_depth
 from tidewater.operators.sequence import running_count, with_previous
 from tidewater.operators.upsert import file_age, newest_wins
-from tidewater.plans.sql_rules import CLEAN_OBSERVATIONS, CLEAN_TEMPERATURES, canonical, good_flag, iso_time, lenient
+from tidewater.plans.sql_rules import CLEAN_OBSERVATIONS, CLEAN_TEMPERATURES, canonical, good_flag, iso_time, lenient, strip
 
 QC_FLAGS = ["TIME_QC", "POSITION_QC", "TEMP_QC"]
 NUMERIC = ["TIME_QC", "LATITUDE", "LONGITUDE", "POSITION_QC", "DEPH_QC", "TEMP", "TEMP_QC"]
@@ -167,7 +168,7 @@ def temperature_spikes(raw: DataFrame, threshold: float = 3.0, max_gap_seconds:
     surface = clean_temperatures(clean(with_raw_columns(raw).where(F.col("DEPTH") == "0")))
     per_time = surface.groupBy("platform", "TIME").agg(F.avg("TEMP").alias("temp"))
     seq = with_previous(per_time, ["platform"], "TIME", ["temp"])
-    gap = F.unix_micros(F.col("TIME").cast("timestamp")) - F.unix_micros(F.col("prev_TIME").cast("timestamp"))
+    gap = epoch_micros("TIME") - epoch_micros("prev_TIME")
     jumps = seq.where(F.col("prev_TIME").isNotNull() & (gap <= max_gap_seconds * 1_000_000)
                       & (F.abs(F.col("temp") - F.col("prev_temp")) > threshold))
     return jumps.select("platform", "TIME", F.col("prev_TIME").alias("prev_time"), "temp", "prev_temp",
@@ -177,7 +178,7 @@ def temperature_spikes(raw: DataFrame, threshold: float = 3.0, max_gap_seconds:
 def track_segments(cleaned: DataFrame, max_gap_seconds: int = SIX_HOURS) -> DataFrame:
     times = platform_rows(cleaned).where(F.col("TIME").isNotNull()).select("platform", "TIME").distinct()
     seq = with_previous(times, ["platform"], "TIME", [])
-    gap = F.unix_micros(F.col("TIME").cast("timestamp")) - F.unix_micros(F.col("prev_TIME").cast("timestamp"))
+    gap = epoch_micros("TIME") - epoch_micros("prev_TIME")
     starts = seq.withColumn("_start", F.when(F.col("prev_TIME").isNull() | (gap > max_gap_seconds * 1_000_000), 1).otherwise(0))
     numbered = running_count(starts, ["platform"], "TIME", "_start", "segment")
     return numbered.groupBy("platform", "segment").agg(
@@ -239,7 +240,7 @@ def colocated_pairs(cleaned: DataFrame, radius_km: float = 10.0, window_seconds:
     fixes = on_globe(platform_rows(cleaned).where(F.col("TIME").isNotNull())).select(
         "platform", "TIME", "LATITUDE", "LONGITUDE").distinct()
     x, y, z = unit_vector_km(F.col("LATITUDE"), F.col("LONGITUDE"))
-    secs = F.unix_micros(F.col("TIME").cast("timestamp")) / F.lit(1_000_000.0)
+    secs = epoch_micros("TIME") / F.lit(1_000_000.0)
     fixes = fixes.select("platform", "LATITUDE", "LONGITUDE", secs.alias("s"),
                          F.floor(x / radius_km).alias("cx"), F.floor(y / radius_km).alias("cy"),
                          F.floor(z / radius_km).alias("cz"), F.floor(secs / window_seconds).alias("tb"))
@@ -272,6 +273,57 @@ def platform_colocation(cleaned: DataFrame) -> DataFrame:
                                                   "group_size")
 
 
+def realtime_qc(raw: DataFrame, max_spike: float = 6.000001) -> DataFrame:
+    """A quality flag for every raw row: 1 when no test fails, else 4 with the first failed test.
+
+    ``time``, ``position`` and ``range`` look at the row alone. ``spike`` compares the mean temperature
+    of a platform, depth level and time with those at the times before and after it.
+    """
+    def inside(name, low, high):
+        return F.coalesce(F.col(name).between(low, high), F.lit(False))
+
+    rows = raw.select("source_file", canonical_code("TRAJECTORY").alias("platform"), "DC_REFERENCE", "DEPTH",
+                      parse_time("TIME").alias("TIME"), lenient_double("TEMP").alias("TEMP"),
+                      lenient_double("LATITUDE").alias("_lat"), lenient_double("LONGITUDE").alias("_lon"))
+    rows = rows.withColumn("failed", F.when(F.col("TIME").isNull(), "time")
+                           .when(~(inside("_lat", -90.0, 90.0) & inside("_lon", -180.0, 180.0)), "position")
+                           .when(~inside("TEMP", -2.5, 40.0), "range"))
+    series, key = ["platform", "DEPTH"], ["platform", "DEPTH", "TIME"]
+    values = rows.where(F.col("failed").isNull()).groupBy(*key).agg(F.avg("TEMP").alias("v"))
+    before = with_previous(values, series, "TIME", ["v"])
+    triples = with_previous(before, series, "TIME", ["v", "prev_v", "prev_TIME"], prefix="mid_")
+    step = (F.col("v") - F.col("mid_prev_v")) / 2
+    height = F.abs(F.col("mid_v") - (F.col("mid_prev_v") + F.col("v")) / 2) - F.abs(step)
+    spikes = triples.where(F.col("mid_prev_TIME").isNotNull() & (height > max_spike)).select(
+        *series, F.col("mid_TIME").alias("TIME"), F.lit("spike").alias("_spike"))
+    failed = F.coalesce("failed", "_spike")
+    return rows.join(spikes, key, "left").select(
+        "source_file", "platform", "DC_REFERENCE", "DEPTH", "TIME", "TEMP", failed.alias("failed"),
+        F.when(failed.isNull(), 1).otherwise(4).alias("flag"))
+
+
+def mixed_layer(raw: DataFrame, colder: float = 0.2) -> DataFrame:
+    """Per cast, the depth at which the water is ``colder`` degrees below its shallowest level."""
+    depth_flag = lenient_double("DEPH_QC")
+    rows = with_raw_columns(raw).where(qc_pass() & (F.col("DEPH_QC").isNull() | depth_flag.isin(1.0, 7.0))).select(
+        canonical_code(F.trim(F.lower(F.col("TRAJECTORY")))).alias("platform"),
+        canonical_code(F.trim(F.col("DC_REFERENCE")), lowercase=False).alias("reference"),
+        parse_time("TIME").alias("t"), lenient_double("DEPH").alias("d"), lenient_double("TEMP").alias("temp"))
+    low, high = TEMP_RANGE
+    rows = rows.where(F.col("temp").between(low, high) & (F.col("d") >= 0) & ~F.isnan("d"))
+    levels = rows.groupBy("platform", "reference", "d").agg(F.avg("temp").alias("temp"), F.min("t").alias("t"))
+    down = Window.partitionBy("platform", "reference").orderBy("d")
+    levels = levels.withColumns({"top": F.first("temp").over(down), "d0": F.lag("d").over(down),
+                                 "temp0": F.lag("temp").over(down)})
+    share = (F.col("temp0") - F.col("top") + colder) / (F.col("temp0") - F.col("temp"))
+    crossing = F.col("d0") + share * (F.col("d") - F.col("d0"))
+    cold = F.col("top") - F.col("temp") >= colder - 1e-6
+    casts = levels.groupBy("platform", "reference").agg(
+        F.min("t").alias("time"), F.count(F.lit(1)).alias("levels"), F.min_by("temp", "d").alias("surface_temp"),
+        F.max("d").alias("deepest_m"), F.min_by(F.when(cold, crossing), F.when(cold, F.col("d"))).alias("mixed_layer_m"))
+    return casts.where(F.col("levels") >= 2)
+
+
 # ---------------------------------------------------------------- decoded array files
 
 ARRAY_TIME_VARS = ["TIME", "TIME_QC", "LATITUDE", "LONGITUDE", "POSITION_QC", "DC_REFERENCE"]
@@ -282,10 +334,9 @@ ARRAY_COLUMNS = ["TIME", "TIME_QC", "LATITUDE", "LONGITUDE", "POSITION_QC", "DC_
 
 def from_arrays(arrays: DataFrame) -> DataFrame:
     """Flatten per-file arrays to time and depth rows, keep good flags, normalise identifiers."""
-    flat = flatten_time_depth(arrays, ["source_file", "TRAJECTORY"], ARRAY_TIME_VARS, ARRAY_DEPTH_VARS)
-    good = (F.coalesce(F.col("TIME_QC") == 1.0, F.lit(False)) & F.coalesce(F.col("POSITION_QC") == 1.0, F.lit(False))
-            & F.coalesce(F.col("TEMP_QC") == 1.0, F.lit(False)))
-    out = flat.where(good).withColumns({
+    flat = flatten_time_depth(arrays, ["source_file", "TRAJECTORY"], ARRAY_TIME_VARS, ARRAY_DEPTH_VARS,
+                              times=(F.col("TIME_QC") == 1.0) & (F.col("POSITION_QC") == 1.0))
+    out = flat.where(F.col("TEMP_QC") == 1.0).withColumns({
         "TIME": F.col("TIME").cast("timestamp_ntz"),
         "TRAJECTORY": F.trim(F.lower(F.col("TRAJECTORY"))),
         "DC_REFERENCE": F.trim(F.col("DC_REFERENCE")),
@@ -313,6 +364,14 @@ def ocean_observations(spark, root):
     return _clean(spark, root)
 
 
+def ocean_realtime_qc(spark, root):
+    return realtime_qc(_raw(spark, root))
+
+
+def ocean_mixed_layer(spark, root):
+    return mixed_layer(_raw(spark, root))
+
+
 def ocean_platform_ids(spark, root):
     return platform_ids(_raw(spark, root))
 
@@ -503,3 +562,41 @@ SELECT TRAJECTORY, DC_REFERENCE, DEPTH, TIME, count(*) AS copies, count(DISTINCT
 FROM ocean_obs_raw
 GROUP BY {", ".join(RAW_COLUMNS)} HAVING count(*) > 1
 """
+
+REALTIME_QC_SQL = f"""
+WITH typed AS (
+  SELECT source_file, {canonical('TRAJECTORY')} AS platform, DC_REFERENCE, DEPTH, {iso_time('TIME')} AS TIME,
+         {lenient('TEMP')} AS TEMP, {lenient('LATITUDE')} AS lat, {lenient('LONGITUDE')} AS lon FROM ocean_obs_raw),
+tested AS (
+  SELECT *, CASE WHEN TIME IS NULL THEN 'time'
+                 WHEN NOT coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false) THEN 'position'
+                 WHEN NOT coalesce(TEMP BETWEEN -2.5 AND 40, false) THEN 'range' END AS f FROM typed),
+series AS (SELECT platform, DEPTH, TIME, avg(TEMP) AS v FROM tested WHERE f IS NULL GROUP BY ALL),
+beside AS (SELECT *, lag(v) OVER w AS p, lead(v) OVER w AS n FROM series
+           WINDOW w AS (PARTITION BY platform, DEPTH ORDER BY TIME)),
+spikes AS (SELECT platform, DEPTH, TIME FROM beside WHERE abs(v - (p + n) / 2) - abs((n - p) / 2) > 6.000001)
+SELECT source_file, platform, DC_REFERENCE, DEPTH, TIME, TEMP, failed, CASE WHEN failed IS NULL THEN 1 ELSE 4 END AS flag
+FROM (SELECT t.*, coalesce(f, CASE WHEN s.TIME IS NOT NULL THEN 'spike' END) AS failed
+      FROM tested t LEFT JOIN spikes s ON t.platform = s.platform AND t.DEPTH = s.DEPTH AND t.TIME = s.TIME)
+"""
+
+MIXED_LAYER_SQL = f"""
+WITH rows AS (
+  SELECT {canonical('trim(lower(TRAJECTORY))')} AS platform, {strip("regexp_replace(trim(DC_REFERENCE), '^b''(.*)''$', '" + chr(92) + "1')")} AS reference,
+         {iso_time('TIME')} AS t, {lenient('DEPH')} AS d, {lenient('TEMP')} AS temp
+  FROM ocean_obs_raw
+  WHERE {good_flag('TIME_QC')} AND {good_flag('POSITION_QC')} AND {good_flag('TEMP_QC')}
+    AND (DEPH_QC IS NULL OR {lenient('DEPH_QC')} IN (1, 7))),
+levels AS (SELECT platform, reference, d, avg(temp) AS temp, min(t) AS t FROM rows
+           WHERE temp BETWEEN -5 AND 45 AND d >= 0 AND NOT isnan(d) GROUP BY platform, reference, d),
+casts AS (SELECT platform, reference, min(t) AS time, count(*) AS levels, arg_min(temp, d) AS surface_temp,
+                 max(d) AS deepest_m FROM levels GROUP BY platform, reference HAVING count(*) >= 2),
+cold AS (SELECT c.platform, c.reference, min(d) AS d FROM casts c JOIN levels l USING (platform, reference)
+         WHERE surface_temp - temp >= 0.199999 GROUP BY ALL),
+above AS (SELECT cold.platform, cold.reference, cold.d, max(l.d) AS d0 FROM cold JOIN levels l
+          ON l.platform = cold.platform AND l.reference = cold.reference AND l.d < cold.d GROUP BY ALL)
+SELECT c.*, a.d0 + (hi.temp - c.surface_temp + 0.2) / (hi.temp - lo.temp) * (a.d - a.d0) AS mixed_layer_m
+FROM casts c LEFT JOIN above a USING (platform, reference)
+LEFT JOIN levels hi ON hi.platform = a.platform AND hi.reference = a.reference AND hi.d = a.d0
+LEFT JOIN levels lo ON lo.platform = a.platform AND lo.reference = a.reference AND lo.d = a.d
+"""
