@@ -15,7 +15,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 from tidewater.session import build_session  # the package lives one folder up
 
 TABLES = ["aquaculture_wide", "country_names", "farmed_fish_output", "capture_fish_output", "seafood_output",
-          "seafood_supply", "ocean_obs_raw", "ocean_obs_arrays", "bulletin_pages", "landing_files", "file_ledger"]
+          "seafood_supply", "ocean_obs_raw", "ocean_obs_arrays", "ocean_obs_reviewed", "bulletin_pages", "landing_files", "file_ledger"]
 
 
 def data_root() -> Path:

@@ -18,6 +18,7 @@ from tidewater.plans import ocean
     (ocean.ocean_platform_daily_stats, ocean.DAILY_STATS_SQL),
     (ocean.ocean_grid_daily_mean, ocean.GRID_DAILY_MEAN_SQL),
     (ocean.ocean_temp_anomaly, ocean.TEMP_ANOMALY_SQL),
+    (ocean.ocean_gap_filled_map, ocean.GAP_FILLED_MAP_SQL),
     (ocean.ocean_track_segments, ocean.TRACK_SEGMENTS_SQL),
     (ocean.ocean_qc_report, ocean.QC_REPORT_SQL),
     (ocean.ocean_platform_summary, ocean.PLATFORM_SUMMARY_SQL),

@@ -54,3 +54,14 @@ def test_dated_files_hold_their_days_records(spark, tmp_path):
 def test_dated_files_of_stored_pages(spark, small_dir, tmp_path):
     files = refresh.bulletin_snapshot_files(spark, small_dir, str(tmp_path))
     assert files.count() == bulletin.marine_bulletin(spark, small_dir).count()
+
+
+def test_a_day_whose_pages_all_failed_is_not_loaded(spark, small_dir, tmp_path):
+    pages = spark.read.parquet(f"{small_dir}/bulletin_pages.parquet")
+    day = bulletin.marine_bulletin(spark, small_dir).agg({"snapshot_date": "min"}).first()[0]
+    refresh.load_bulletin_day(pages, day, str(tmp_path))
+    before = refresh.read_snapshots(spark, f"{tmp_path}/files", refresh.BULLETIN_FIELDS).collect()
+    assert before
+    with pytest.raises(EmptyInputError):
+        refresh.load_bulletin_day(pages.withColumn("status", pages["status"] * 0 + 503), day, str(tmp_path))
+    assert refresh.read_snapshots(spark, f"{tmp_path}/files", refresh.BULLETIN_FIELDS).collect() == before

@@ -9,7 +9,7 @@ series and year whose value is a number and whose flag and unit are known.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import tables
@@ -19,6 +19,7 @@ from tidewater.operators.upsert import file_age, newest_wins
 from tidewater.plans.sql_rules import DOWNLOAD_YEARS, LONG_ROWS, lenient, year_cells
 from tidewater.session import scratch_folder
 from tidewater.sinks.csv import csv_write_by_key, read_by_key
+from tidewater.sinks.versions import merge_version
 
 COUNTRY = "country_name_en"
 SPECIES = "species_name_en"
@@ -223,6 +224,21 @@ def distinct_series_approx(wide: DataFrame, rsd: float = 0.01) -> DataFrame:
     return kept.groupBy("year").agg(F.approx_count_distinct(F.struct(*SERIES), rsd).alias("approx_series"))
 
 
+FIGURE_KEYS = [*SERIES_OUT.values(), "year"]
+FIGURE_VALUES = ["value", "flag", SOURCE]
+
+
+def figure_candidates(wide: DataFrame, listing: DataFrame) -> DataFrame:
+    """Every kept value with its series, year and the modification time of its download."""
+    return file_age(kept_values(wide), listing).select(
+        *[F.col(k).alias(v) for k, v in SERIES_OUT.items()], "year", *FIGURE_VALUES, F.col("_file_time").alias("file_time"))
+
+
+def newest_figure() -> list[Column]:
+    """The order in which a year's figures replace each other: newest download, then largest value and flag."""
+    return [F.col(c) for c in ("file_time", SOURCE, "value", "flag")]
+
+
 def long_upsert(wide: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per series and year, from the newest download holding a value.
 
@@ -230,10 +246,14 @@ def long_upsert(wide: DataFrame, listing: DataFrame) -> DataFrame:
     are oldest, ties go to the larger path); within a file the largest value,
     then the largest flag, wins.
     """
-    kept = file_age(kept_values(wide), listing)
-    order = [F.col("_file_time"), F.col(SOURCE), F.col("value"), F.col("flag")]
-    best = newest_wins(kept, SERIES + ["year"], order, ["value", "flag", SOURCE])
-    return best.select(*[F.col(k).alias(v) for k, v in SERIES_OUT.items()], "year", "value", "flag", SOURCE)
+    return newest_wins(figure_candidates(wide, listing), FIGURE_KEYS, newest_figure(), FIGURE_VALUES)
+
+
+def merge_figures(wide: DataFrame, listing: DataFrame, store: str) -> DataFrame:
+    """Merge downloads into the long table at ``store`` and return all that it holds then."""
+    merged = merge_version(figure_candidates(wide, listing), store, FIGURE_KEYS, newest_figure(),
+                           [*FIGURE_VALUES, "file_time"])
+    return merged.select(*FIGURE_KEYS, *FIGURE_VALUES)
 
 
 def revisions(wide: DataFrame, listing: DataFrame) -> DataFrame:
@@ -337,8 +357,10 @@ def aquaculture_distinct_series_approx(spark: SparkSession, root: str) -> DataFr
     return distinct_series_approx(_wide(spark, root))
 
 
-def aquaculture_long_upsert(spark: SparkSession, root: str) -> DataFrame:
-    return long_upsert(_wide(spark, root), tables.read_table(spark, root, tables.LANDING_FILES))
+def aquaculture_long_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge all downloads into the long table at ``store`` (a new one by default) and return it."""
+    return merge_figures(_wide(spark, root), tables.read_table(spark, root, tables.LANDING_FILES),
+                         store or scratch_folder(spark, "aquaculture-figures"))
 
 
 def aquaculture_revisions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ padded and upper-case variants of one platform agree.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tidewater.operators.reshape import flatten_time_depth
 from tidewater.operators.sequence import running_count, with_previous
 from tidewater.operators.upsert import file_age, newest_wins
 from tidewater.plans.sql_rules import CLEAN_OBSERVATIONS, CLEAN_TEMPERATURES, canonical, good_flag, iso_time, lenient, strip
+from tidewater.session import scratch_folder
+from tidewater.sinks.versions import merge_version
 
 QC_FLAGS = ["TIME_QC", "POSITION_QC", "TEMP_QC"]
 NUMERIC = ["TIME_QC", "LATITUDE", "LONGITUDE", "POSITION_QC", "DEPH_QC", "TEMP", "TEMP_QC"]
@@ -123,8 +127,12 @@ def duplicate_observations(raw: DataFrame) -> DataFrame:
     return groups.where(F.col("copies") > 1).select("TRAJECTORY", "DC_REFERENCE", "DEPTH", "TIME", "copies", "files")
 
 
-def observation_upsert(raw: DataFrame, listing: DataFrame) -> DataFrame:
-    """One row per (platform, reference, depth) from the newest file holding it."""
+OBSERVATION_KEYS = ["platform", "reference", "depth"]
+OBSERVATION_VALUES = ["TIME", "LATITUDE", "LONGITUDE", "TEMP", "source_file"]
+
+
+def observation_candidates(raw: DataFrame, listing: DataFrame) -> DataFrame:
+    """Good observations with their keys and the modification time of their file."""
     raw = with_raw_columns(raw).withColumn("_depth", strict_int("DEPTH"))
     rows = (raw.where(qc_pass())
             .select(parse_time("TIME").alias("TIME"), lenient_double("LATITUDE").alias("LATITUDE"),
@@ -132,12 +140,26 @@ def observation_upsert(raw: DataFrame, listing: DataFrame) -> DataFrame:
                     canonical_code(F.trim(F.lower(F.col("TRAJECTORY")))).alias("platform"),
                     canonical_code(F.trim(F.col("DC_REFERENCE")), lowercase=False).alias("reference"),
                     F.col("_depth").alias("depth"), "source_file"))
-    aged = file_age(rows, listing)
+    return file_age(rows, listing).withColumnRenamed("_file_time", "file_time")
+
+
+def newest_observation() -> list[Column]:
+    """The order in which a key's observations replace each other: newest file, then largest temperature."""
     usable = F.col("TEMP").isNotNull() & ~F.isnan("TEMP")
-    order = [F.col("_file_time"), F.col("source_file"), usable, F.when(usable, F.col("TEMP")),
-             F.col("TIME"), F.col("LATITUDE"), F.col("LONGITUDE")]
-    best = newest_wins(aged, ["platform", "reference", "depth"], order, ["TIME", "LATITUDE", "LONGITUDE", "TEMP", "source_file"])
-    return best.select("platform", "reference", "depth", "TIME", "LATITUDE", "LONGITUDE", "TEMP", "source_file")
+    return [F.col("file_time"), F.col("source_file"), usable, F.when(usable, F.col("TEMP")),
+            F.col("TIME"), F.col("LATITUDE"), F.col("LONGITUDE")]
+
+
+def observation_upsert(raw: DataFrame, listing: DataFrame) -> DataFrame:
+    """One row per (platform, reference, depth) from the newest file holding it."""
+    return newest_wins(observation_candidates(raw, listing), OBSERVATION_KEYS, newest_observation(), OBSERVATION_VALUES)
+
+
+def merge_observations(raw: DataFrame, listing: DataFrame, store: str) -> DataFrame:
+    """Merge observations into the table at ``store`` and return all that it holds then."""
+    merged = merge_version(observation_candidates(raw, listing), store, OBSERVATION_KEYS, newest_observation(),
+                           [*OBSERVATION_VALUES, "file_time"])
+    return merged.select(*OBSERVATION_KEYS, *OBSERVATION_VALUES)
 
 
 def grid_daily_mean(cleaned: DataFrame) -> DataFrame:
@@ -147,6 +169,40 @@ def grid_daily_mean(cleaned: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count_distinct("platform").alias("platforms"), F.avg("TEMP").alias("mean_temp"))
 
 
+FILL_RADIUS_KM = 500.0
+
+
+def cells_nearby(spark: SparkSession) -> DataFrame:
+    """For each row of one-degree cells, the cells within the fill radius: their row, steps eastward and distance.
+
+    The grid fixes its size: about 25,000 rows, whatever the observations.
+    """
+    reach = int(FILL_RADIUS_KM / (EARTH_RADIUS_KM * math.pi / 180)) + 1
+    rows = spark.range(-90, 90).select(F.col("id").cast("int").alias("lat_cell"))
+    pairs = rows.select("lat_cell", F.explode(F.sequence(
+        F.greatest(F.col("lat_cell") - reach, F.lit(-90)), F.least(F.col("lat_cell") + reach, F.lit(89)))).alias("to_lat"))
+    turned = pairs.select("*", F.explode(F.sequence(F.lit(-180), F.lit(179))).alias("east"))
+    km = haversine_km(F.col("lat_cell") + 0.5, F.lit(0.0), F.col("to_lat") + 0.5, F.col("east").cast("double"))
+    return turned.withColumn("km", km).where(F.col("km") <= FILL_RADIUS_KM)
+
+
+def gap_filled_map(cleaned: DataFrame) -> DataFrame:
+    """Daily mean temperatures of one-degree cells; cells near observed ones get their distance-weighted mean."""
+    cells = on_globe(clean_temperatures(cleaned)).groupBy(
+        F.to_date("TIME").alias("day"), F.least(F.floor("LATITUDE"), F.lit(89)).cast("int").alias("lat_cell"),
+        (F.pmod(F.floor("LONGITUDE") + 180, F.lit(360)) - 180).cast("int").alias("lon_cell")).agg(F.avg("TEMP").alias("mean"))
+    offered = cells.join(F.broadcast(cells_nearby(cleaned.sparkSession)), "lat_cell").select(
+        "day", F.col("to_lat").alias("lat_cell"),
+        (F.pmod(F.col("lon_cell") + F.col("east") + 180, F.lit(360)) - 180).cast("int").alias("lon_cell"), "mean", "km")
+    weight = F.when(F.col("km") > 0, 1 / (F.col("km") * F.col("km")))
+    filled = offered.groupBy("day", "lat_cell", "lon_cell").agg(
+        F.max(F.when(F.col("km") == 0, F.col("mean"))).alias("own"), F.min("km").alias("nearest_km"),
+        (F.sum(weight * F.col("mean")) / F.sum(weight)).alias("nearby"), F.count(F.lit(1)).alias("n"))
+    observed = F.col("own").isNotNull()
+    return filled.select("day", "lat_cell", "lon_cell", observed.alias("observed"), F.coalesce("own", "nearby").alias("temp"),
+                         F.when(observed, F.lit(1)).otherwise(F.col("n")).cast("long").alias("sources"), "nearest_km")
+
+
 def track_fixes(cleaned: DataFrame) -> DataFrame:
     """One position per platform and time: the smallest latitude, then longitude."""
     rows = on_globe(platform_rows(cleaned).where(F.col("TIME").isNotNull()))
@@ -392,14 +448,20 @@ def ocean_duplicate_observations(spark, root):
     return duplicate_observations(_raw(spark, root))
 
 
-def ocean_observation_upsert(spark, root):
-    return observation_upsert(_raw(spark, root), tables.read_table(spark, root, tables.LANDING_FILES))
+def ocean_observation_upsert(spark, root, store=None):
+    """Merge all observations into the table at ``store`` (a new one by default) and return it."""
+    return merge_observations(_raw(spark, root), tables.read_table(spark, root, tables.LANDING_FILES),
+                              store or scratch_folder(spark, "observations"))
 
 
 def ocean_grid_daily_mean(spark, root):
     return grid_daily_mean(_clean(spark, root))
 
 
+def ocean_gap_filled_map(spark, root):
+    return gap_filled_map(_clean(spark, root))
+
+
 def ocean_track_distance(spark, root):
     return track_distance(_clean(spark, root))
 
@@ -600,3 +662,21 @@ FROM casts c LEFT JOIN above a USING (platform, reference)
 LEFT JOIN levels hi ON hi.platform = a.platform AND hi.reference = a.reference AND hi.d = a.d0
 LEFT JOIN levels lo ON lo.platform = a.platform AND lo.reference = a.reference AND lo.d = a.d
 """
+
+GAP_FILLED_MAP_SQL = f"""
+WITH cells AS (
+  SELECT CAST(TIME AS DATE) AS day, CAST(least(floor(LATITUDE), 89) AS INTEGER) AS lat_cell,
+         CAST(CASE WHEN LONGITUDE = 180 THEN -180 ELSE floor(LONGITUDE) END AS INTEGER) AS lon_cell, avg(TEMP) AS mean
+  FROM ({CLEAN_TEMPERATURES})
+  WHERE LATITUDE BETWEEN -90 AND 90 AND LONGITUDE BETWEEN -180 AND 180 GROUP BY 1, 2, 3),
+grid AS (SELECT CAST(a.range AS INTEGER) AS lat, CAST(o.range AS INTEGER) AS lon FROM range(-90, 90) a, range(-180, 180) o),
+near AS (
+  SELECT day, lat, lon, mean, lat = lat_cell AND lon = lon_cell AS same,
+         {_haversine_sql("lat_cell + 0.5", "lon_cell + 0.5", "lat + 0.5", "lon + 0.5")} AS km
+  FROM cells JOIN grid ON lat BETWEEN lat_cell - 5 AND lat_cell + 5)
+SELECT day, lat AS lat_cell, lon AS lon_cell, bool_or(same) AS observed,
+       CASE WHEN bool_or(same) THEN max(mean) FILTER (WHERE same)
+            ELSE sum(mean / (km * km)) FILTER (WHERE NOT same) / sum(1 / (km * km)) FILTER (WHERE NOT same) END AS temp,
+       CASE WHEN bool_or(same) THEN 1 ELSE count(*) END AS sources, min(km) AS nearest_km
+FROM near WHERE km <= {FILL_RADIUS_KM} GROUP BY 1, 2, 3
+"""

@@ -1,109 +1,105 @@
-"""A model that pre-screens temperature quality flags.
-
-Observations whose temperature flag is ``1`` (good) or ``2``-``4``
-(probably good, probably bad, bad) are labelled; a logistic regression
-learns ``bad`` (flag 2-4) from position, time of day and year, depth, the
-temperature itself and how it differs from its neighbours: the mean of the
-same platform and time over all depth levels, and the previous time step of
-the same platform and depth level. Files are split into training and held-out
-sets by a hash of their name, so no file is in both. The fitted model then
-scores observations without a usable flag (``0``, ``9``, text or NULL).
-
-All features are DataFrame expressions and aggregates; the fit is Spark
-MLlib's distributed logistic regression.
+"""A model that pre-screens temperature observations before a reviewer sees them.
+
+It learns from reviewed observations which ones are flagged bad: spikes, short offsets
+and stuck sensors show in how a temperature differs from those of the same platform and
+depth in the hours around it. The model then gives each observation without a flag its
+probability of being bad. A fifth of the reviewed platform-days is held out to measure it.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater import tables
-from tidewater.functions import canonical_code, flag_is_good, lenient_double, parse_time, strict_int
-from tidewater.operators.sequence import with_previous
+from tidewater.functions.time import epoch_micros
+from tidewater.session import stored
 
-FEATURES = ["lat", "lon", "hour_of_day", "day_of_year", "deph", "temp", "temp_missing", "temp_extreme",
-            "diff_level_mean", "diff_previous", "has_previous"]
-# One in this many files (by name hash) is held out for evaluation.
+FEATURES = ["latitude", "longitude", "hour_of_day", "depth", "temperature", "missing", "from_previous", "from_next",
+            "from_median", "spread", "equal_share", "neighbours"]
+GOOD_FLAG, BAD_FLAGS = 1.0, [2.0, 3.0, 4.0]
 HOLDOUT_BUCKETS = 5
-
-
-def observation_features(raw: DataFrame) -> DataFrame:
-    """One row per raw observation with a good time and position flag, its features and label."""
-    rows = raw.where(flag_is_good("TIME_QC") & flag_is_good("POSITION_QC")).select(
-        canonical_code("TRAJECTORY").alias("platform"), parse_time("TIME").alias("time"),
-        strict_int("DEPTH").alias("level"), lenient_double("LATITUDE").alias("lat_raw"),
-        lenient_double("LONGITUDE").alias("lon_raw"), lenient_double("DEPH").alias("deph_raw"),
-        lenient_double("TEMP").alias("temp_raw"), lenient_double("TEMP_QC").alias("flag"), "source_file")
-    rows = rows.where(F.col("time").isNotNull())
-    usable = F.col("temp_raw").isNotNull() & ~F.isnan("temp_raw") & (F.abs("temp_raw") < 1000)
-    rows = rows.withColumn("_t", F.when(usable, F.col("temp_raw")))
-    level_means = rows.groupBy("platform", "time").agg(F.avg("_t").alias("_level_mean"))
-    per_level = (rows.where(F.col("level").isNotNull()).groupBy("platform", "level", "time")
-                 .agg(F.avg("_t").alias("_lt")))
-    previous = with_previous(per_level, ["platform", "level"], "time", ["_lt"])
-    feats = (rows.join(level_means, ["platform", "time"], "left")
-             .join(previous.select("platform", "level", "time", "prev__lt", "prev_time"), ["platform", "level", "time"], "left"))
-    clean_num = lambda c: F.coalesce(F.when(~F.isnan(c), c), F.lit(0.0))
-    return feats.select(
-        "platform", "time", "level", "source_file", "flag",
-        clean_num(F.when(F.abs("lat_raw") <= 90, F.col("lat_raw"))).alias("lat"),
-        clean_num(F.when(F.abs("lon_raw") <= 180, F.col("lon_raw"))).alias("lon"),
-        F.hour("time").cast("double").alias("hour_of_day"), F.dayofyear("time").cast("double").alias("day_of_year"),
-        clean_num(F.col("deph_raw")).alias("deph"), clean_num(F.col("_t")).alias("temp"),
-        F.col("temp_raw").isNull().cast("double").alias("temp_missing"),
-        (F.col("temp_raw").isNotNull() & ~usable).cast("double").alias("temp_extreme"),
-        clean_num(F.col("_t") - F.col("_level_mean")).alias("diff_level_mean"),
-        clean_num(F.col("_t") - F.col("prev__lt")).alias("diff_previous"),
-        F.col("prev_time").isNotNull().cast("double").alias("has_previous"),
-        F.when(F.col("flag") == 1.0, 0.0).when(F.col("flag").isin(2.0, 3.0, 4.0), 1.0).alias("label"),
-        (F.abs(F.hash("source_file")) % HOLDOUT_BUCKETS == 0).alias("held_out"))
+AROUND = 3 * 3600  # seconds before and after an observation that count as its neighbourhood
+TILE = 24 * 3600  # seconds of one series that a task handles at a time
+
+
+def _in_tiles(observations: DataFrame) -> DataFrame:
+    """Split long series into days; each also gets the neighbours that its first and last observations need."""
+    own = F.floor(F.col("second") / TILE)
+    tiles = F.array_distinct(F.array(own, F.floor((F.col("second") - AROUND) / TILE), F.floor((F.col("second") + AROUND) / TILE)))
+    return observations.withColumn("own_tile", own).withColumn("tile", F.explode(tiles))
+
+
+def observation_features(observations: DataFrame) -> DataFrame:
+    """One row per observation: what its temperature looks like among its neighbours, and its flag as ``label``.
+
+    ``label`` is 1 for a bad flag, 0 for a good one, NULL without a review. Missing temperatures
+    and neighbours count as no difference; observations without a time have no neighbours.
+    """
+    usable = F.when(~F.isnan("TEMP"), F.col("TEMP"))
+    rows = observations.select(
+        "obs_id", F.col("TRAJECTORY").alias("platform"), "TIME", "DEPH", "LATITUDE", "LONGITUDE", "TEMP_QC",
+        usable.alias("t"), F.coalesce(F.floor(epoch_micros("TIME") / 1_000_000), F.lit(0)).alias("second"))
+    series = Window.partitionBy("platform", "DEPH", "tile").orderBy("second")
+    around = F.sort_array(F.collect_list("t").over(series.rangeBetween(-AROUND, AROUND)))
+    seen = _in_tiles(rows).withColumns({
+        "previous": F.last("t", ignorenulls=True).over(series.rangeBetween(-AROUND, -1)),
+        "next": F.first("t", ignorenulls=True).over(series.rangeBetween(1, AROUND)),
+        "around": around}).where("tile = own_tile")
+    n = F.size("around")
+
+    def ranked(share: float):
+        return F.get("around", F.floor(n * share).cast("int"))
+
+    def number(c):
+        return F.coalesce(F.when(~F.isnan(c), c), F.lit(0.0))
+
+    t = F.col("t")
+    return seen.select(
+        "obs_id", "platform", "TIME", "DEPH", "TEMP_QC",
+        number(F.col("LATITUDE")).alias("latitude"), number(F.col("LONGITUDE")).alias("longitude"),
+        F.coalesce(F.hour("TIME"), F.lit(0)).cast("double").alias("hour_of_day"), number(F.col("DEPH")).alias("depth"),
+        number(t).alias("temperature"), t.isNull().cast("double").alias("missing"),
+        number(F.abs(t - F.col("previous"))).alias("from_previous"), number(F.abs(t - F.col("next"))).alias("from_next"),
+        number(F.abs(t - ranked(0.5))).alias("from_median"), number(ranked(0.75) - ranked(0.25)).alias("spread"),
+        F.when(n > 0, F.size(F.filter("around", lambda x: x == t)) / n).otherwise(0.0).alias("equal_share"),
+        n.cast("double").alias("neighbours"),
+        F.when(F.col("TEMP_QC") == GOOD_FLAG, 0.0).when(F.col("TEMP_QC").isin(BAD_FLAGS), 1.0).alias("label"),
+        (F.pmod(F.xxhash64("platform", F.to_date("TIME")), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"))
 
 
 def fit(labelled: DataFrame):
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001,
-                               weightCol="weight")
-    return Pipeline(stages=[assembler, scaler, model]).fit(labelled)
-
-
-def balanced(labelled: DataFrame) -> DataFrame:
-    """Weight each class by the other's share, so the rare bad flags count as much as good ones."""
-    rate = labelled.agg(F.avg("label")).first()[0] or 0.0
-    rate = min(max(rate, 1e-6), 1 - 1e-6)
-    return labelled.withColumn("weight", F.when(F.col("label") == 1.0, 1 - rate).otherwise(rate))
-
-
-def evaluate(spark: SparkSession, raw: DataFrame) -> DataFrame:
-    """Held-out quality of the model: rows, bad rate, AUC, accuracy and recall of bad flags."""
-    feats = observation_features(raw)
-    labelled = feats.where(F.col("label").isNotNull())
-    train = balanced(labelled.where(~F.col("held_out")))
-    model = fit(train)
-    scored = model.transform(labelled.where(F.col("held_out")))
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
-    summary = scored.agg(
-        F.count(F.lit(1)).alias("rows"), F.avg("label").alias("bad_rate"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        (F.sum(F.when((F.col("label") == 1.0) & (F.col("prediction") == 1.0), 1.0))
-         / F.sum(F.when(F.col("label") == 1.0, 1.0))).alias("bad_recall"))
-    return summary.select(F.lit("held_out").alias("split"), "rows", "bad_rate", F.lit(auc).alias("auc"),
-                          "accuracy", "bad_recall")
-
-
-def score_unflagged(raw: DataFrame, model) -> DataFrame:
-    """Probability of a bad temperature flag for observations without a usable flag."""
-    unlabelled = observation_features(raw).where(F.col("label").isNull())
-    from pyspark.ml.functions import vector_to_array
-    scored = model.transform(unlabelled)
-    return scored.select("platform", "time", "level", "source_file",
-                         vector_to_array("probability")[1].alias("p_bad"))
+    """A forest of decision trees over the features; Spark grows it level by level from histograms."""
+    forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=40, maxDepth=8, seed=1)
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(labelled)
+
+
+def prescreen(observations: DataFrame) -> DataFrame:
+    """The probability of a bad flag for every unreviewed and every held-out observation.
+
+    ``split`` tells the two apart; ``held_out_auc`` is the area under the ROC curve on the
+    held-out ones. Both are NULL where the reviews hold only good or only bad flags.
+    """
+    features = stored(observation_features(observations), "qc-features")
+    labelled = features.where("label IS NOT NULL")
+    asked = features.where("label IS NULL OR held_out")
+    auc, probability = F.lit(None).cast("double"), F.lit(None).cast("double")
+    if labelled.where("NOT held_out").select("label").distinct().count() == 2:
+        asked = fit(labelled.where("NOT held_out")).transform(asked)
+        probability = vector_to_array("probability")[1]
+        held_out = asked.where("label IS NOT NULL")
+        if held_out.select("label").distinct().count() == 2:
+            auc = F.lit(BinaryClassificationEvaluator(labelCol="label").evaluate(held_out))
+    return asked.select("obs_id", "platform", "TIME", "DEPH", "TEMP_QC",
+                        F.when(F.col("label").isNull(), "unreviewed").otherwise("held_out").alias("split"),
+                        probability.alias("p_bad"), auc.alias("held_out_auc"))
 
 
 def ocean_qc_classifier(spark: SparkSession, root: str) -> DataFrame:
-    return evaluate(spark, tables.read_table(spark, root, tables.OCEAN_RAW))
+    """Pre-screen the stored observations that no reviewer has flagged."""
+    return prescreen(tables.read_table(spark, root, tables.OCEAN_REVIEWED))

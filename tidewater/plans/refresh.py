@@ -6,12 +6,16 @@ error and leaves the files and documents of the last refresh as they were.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater import tables
 from tidewater.plans import aquaculture, bulletin, fishery
 from tidewater.session import scratch_folder, stored
-from tidewater.sinks.csv import csv_write, csv_write_by_key, read_snapshots, require_rows, snapshot_write
+from tidewater.sinks.csv import (EmptyInputError, csv_write, csv_write_by_key, read_snapshots, require_rows,
+                                 snapshot_write)
 from tidewater.sinks.documents import document_load, stored_documents
 
 AQUACULTURE_COLLECTION = "data_fao_long"
@@ -48,6 +52,15 @@ def refresh_bulletins(records: DataFrame, output: str) -> None:
     document_load(days, f"{output}/collections", BULLETIN_COLLECTION, unit_col="snapshot_date")
 
 
+def load_bulletin_day(pages: DataFrame, day: date, output: str) -> None:
+    """Write and load one forecast day; if all its pages failed, raise and keep what the day had."""
+    of_day = pages.where(F.col("snapshot_date") == F.lit(day))
+    require_rows(of_day)
+    if bulletin.failed_days(of_day).head(1):
+        raise EmptyInputError(f"every page of {day} failed; earlier output is left in place")
+    refresh_bulletins(bulletin.records(of_day), output)
+
+
 def bulletin_snapshot_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Write and load all forecast days and return the rows of the dated files."""
     out = output or scratch_folder(spark, "bulletins")

@@ -13,6 +13,7 @@ SEAFOOD_SUPPLY = "seafood_supply"
 SEAFOOD_OUTPUT = "seafood_output"
 OCEAN_RAW = "ocean_obs_raw"
 OCEAN_ARRAYS = "ocean_obs_arrays"
+OCEAN_REVIEWED = "ocean_obs_reviewed"
 BULLETIN_PAGES = "bulletin_pages"
 LANDING_FILES = "landing_files"
 FILE_LEDGER = "file_ledger"
