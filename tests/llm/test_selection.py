@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
 
 from tidewater.llm.decontaminate import PassageIndex, find_passages
+from tidewater.llm.licence_texts import known_licences
 from tidewater.llm.licences import find_licences
 from tidewater.llm.quality_model import fit_quality_model
 from tidewater.llm.quality_rules import bucket_ratios, judge_quality, with_counts
@@ -110,6 +112,21 @@ def test_licences(spark):
     assert found == {(0, "A", "document"), (0, "A", "line"), (1, "A", "line"), (5, "A", "paragraph")}
 
 
+def test_whole_licence_files(spark):
+    known = spark.createDataFrame(known_licences(), "licence string, text string")
+    texts = {file.name.removesuffix(".txt"): file.read_text("utf-8")
+             for file in files("tidewater.llm").joinpath("licence_files").iterdir()}
+    mit = next(text for name, text in known_licences() if name == "MIT" and "WARRANTY" in text).strip()
+    apache = texts["Apache-2.0"]
+    cases = [*texts.items(), ("MIT", f"MIT License\n\nCopyright (c) 2020 A. Sailor\n\n{mit}\n"), ("MIT", mit),
+             ("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 A. Sailor")),
+             ("Apache-2.0", apache[:apache.index("APPENDIX")]), ("GPL-3.0-only", texts["GPL-3.0-only"].strip().partition("\n")[2]),
+             (None, apache.replace("perpetual", "yearly"))]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(cases)], DOCS)
+    found = {r.doc_id: r.licence for r in find_licences(docs, known).where("part = 'document'").collect()}
+    assert [found.get(i) for i in range(len(cases))] == [name for name, _ in cases]
+
+
 def test_passages_are_found_with_edits(spark):
     rng = random.Random(9)
     letters = "abcdefghijklmnopqrstuvwxyz     "

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontaminate import find_passages
 from tidewater.llm.language_model import score_texts
-from tidewater.llm.licence_texts import LICENCE_TEXTS
+from tidewater.llm.licence_texts import known_licences
 from tidewater.llm.licences import find_licences
 from tidewater.llm.near_duplicates import near_duplicate_groups
 from tidewater.llm.packing import pack_pieces, token_pieces
@@ -42,7 +42,7 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """The licences that documents state as a whole, in a paragraph or in a line."""
-    known = spark.createDataFrame(LICENCE_TEXTS, "licence string, text string")
+    known = spark.createDataFrame(known_licences(), "licence string, text string")
     return find_licences(read_table(spark, root, "documents"), known)
 
 
