@@ -54,6 +54,11 @@ def test_rules_keep_what_resembles_trusted_text(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(40))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(25_000).selectExpr("id doc_id", "concat('tide ', id % 7) text")
+    assert not bucket_ratios(docs, docs).any()
+
+
 def test_rules_on_an_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     assert judge_quality(docs, bucket_ratios(docs, docs)).count() == 0

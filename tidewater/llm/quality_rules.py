@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tidewater.llm.text import bind, words
 
 BUCKETS = 1 << 13
-TRUSTED_ROWS = 20_000
 LEAST_RATIO = -0.25
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -69,12 +68,11 @@ def _with_buckets(docs: DataFrame, text: str) -> DataFrame:
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text") -> np.ndarray:
     """The log ratio of every bucket's probability in trusted text to that in all of ``docs``.
 
-    ``trusted`` lists the keys of trusted documents; of more than
-    ``TRUSTED_ROWS`` that many are taken in the order of a hash. The raw corpus
-    is counted whole. Buckets are the only thing collected.
+    ``trusted`` lists the keys of trusted documents. Both corpora are counted
+    whole. Buckets are the only thing collected.
     """
-    chosen = trusted.select(key).distinct().orderBy(F.xxhash64(key), key).limit(TRUSTED_ROWS)
-    marked = docs.select(key, text).join(F.broadcast(chosen.withColumn("_trusted", F.lit(1))), key, "left")
+    chosen = trusted.select(key).distinct().withColumn("_trusted", F.lit(1))
+    marked = docs.select(key, text).join(chosen.hint("shuffle_hash"), key, "left")  # texts need no sorting
     rows = (_with_buckets(marked, text).select("_trusted", F.explode("_buckets").alias("bucket")).groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")).collect())
     counts = np.ones((2, BUCKETS))
