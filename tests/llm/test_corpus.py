@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import near_duplicates
 from tidewater.llm.language_model import score_texts
-from tidewater.llm.near_duplicates import near_duplicate_groups
+from tidewater.llm.near_duplicates import near_duplicate_groups, shingle_sets, signature
 from tidewater.llm.ngram_trie import EliasFano, PairTrie, quantised
 from tidewater.llm.packing import pack_pieces, plan_sequences, token_pieces
 from tidewater.llm.sharding import assign_shards
@@ -134,6 +134,20 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_similar_texts_with_unlike_signatures_are_linked(spark):
+    """Of texts that share exactly 80 % of their shingles, pairs whose signatures differ in 14 or 15 values."""
+    rows, tries = [], 0
+    while len(rows) < 6:
+        words = [f"w{tries}x{i}" for i in range(204)]
+        pair = [" ".join(words[:184]), " ".join(words[:164] + words[184:])]
+        a, b = (np.frombuffer(signature(s), "<u2") for s in shingle_sets(pair))
+        if 14 <= (a != b).sum() <= 15:
+            rows += [(len(rows) + i, text) for i, text in enumerate(pair)]
+        tries += 1
+    found = near_duplicate_groups(spark.createDataFrame(rows, DOCS), percent=80).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(6)}
+
+
 def test_elias_fano_returns_what_it_got():
     for values in ([0], [0, 0, 5], np.sort(np.random.default_rng(1).integers(0, 1 << 40, 3_000)), np.arange(200) // 90):
         values = np.array(values)

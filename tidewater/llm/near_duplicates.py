@@ -8,8 +8,8 @@ its values left out, and such a pair always meets. Buckets yield links between
 close signatures, connected classes form families, and within a family full
 shingle sets decide.
 
-With a similarity of 0.85 two signatures differ in 4.8 of 32 values on average
-and in more than 13 once in about 10,000 pairs.
+With a similarity of 0.80 two signatures differ in 6.4 of 32 values on average
+and in more than 15 once in about 7,000 pairs; with 0.85, once in 290,000.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tidewater.session import stored
 
 SHINGLE = 5
 VALUES = 32
-CHUNKS = 7
+CHUNKS = 8
 MOST_DIFFERENT = 2 * CHUNKS - 1
 BUCKET_ROWS = 20_000  # rows of a bucket, and documents of a family, that one task compares
 FAMILY_ROWS = 4_000
