@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import near_duplicates
+from tidewater.llm import language_model, near_duplicates
 from tidewater.llm.language_model import score_texts
 from tidewater.llm.near_duplicates import near_duplicate_groups, shingle_sets, signature
 from tidewater.llm.ngram_trie import EliasFano, PairTrie, quantised
@@ -189,5 +189,13 @@ def test_language_scores_match_plain_counts(spark):
         assert abs(r.score - exact) <= 0.02 * len(row)  # codes are in steps of 0.035
 
 
+def test_successors_of_a_frequent_word_go_to_many_shards():
+    successors = np.arange(50_000)
+    for count, most in ((500_000, 1_000), (10, 50_000)):  # of a million words
+        shards = language_model._pair_shards(64, 1_000_000, np.full(50_000, count), np.full(50_000, 7), successors)
+        assert np.bincount(shards).max() <= most
+        assert (len(np.unique(shards)) == 1) == (count == 10)
+
+
 def test_language_scores_of_an_empty_table(spark):
     assert score_texts(spark.createDataFrame([], DOCS), F.lit(True)).count() == 0

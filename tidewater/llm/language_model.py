@@ -4,7 +4,9 @@ Documents are packed into batches, each with its own list of distinct words.
 A batch asks the shards of the vocabulary for its words' counts, then the shards
 of the pair trie for its distinct word pairs. Shards add up what the training
 documents of all batches send and answer every batch, so nothing is gathered in
-one place, and a word costs one entry per batch however often it occurs.
+one place, and a word costs one entry per batch however often it occurs. The
+pairs of a frequent context are dealt to several shards by their second word;
+what these shards count of its distinct successors is added up before scoring.
 """
 
 from __future__ import annotations
@@ -19,20 +21,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import hashed_words
-from tidewater.llm.ngram_trie import PROBABILITY, PairTrie
+from tidewater.llm.ngram_trie import DISCOUNT, PROBABILITY, PairTrie
 from tidewater.session import stored
 
 BATCH_ROWS = 2_000
 BATCHES_PER_SHARD = 4
 LEAST_SHARDS = 64
+PARTS_PER_SHARD = 4  # a context is split if it holds more than one of these parts of a shard's mean share
 _END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 _ZSTD = pa.Codec("zstd", compression_level=1)
 
 _BATCH = "batch long, keys binary, training binary, lengths binary, tokens binary, words binary"
 _WORDS_ASKED = "shard int, batch long, words binary, counts binary"
 _WORDS_ANSWERED = "batch long, shard int, counts binary, numbers binary, types long, total long, known long"
-_PAIRS_ASKED = "shard int, batch long, contexts binary, sizes binary, words binary, counts binary"
-_PAIRS_ANSWERED = "batch long, shard int, codes binary, left_over binary"
+_PAIRS_ASKED = "shard int, batch long, contexts binary, totals binary, sizes binary, words binary, counts binary"
+_PAIRS_ANSWERED = "batch long, shard int, codes binary, left_over binary, split binary, successors binary"
 
 
 def _bytes(values: np.ndarray) -> bytes:
@@ -121,24 +124,39 @@ def _pairs(batch: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return pairs // len(words), pairs % len(words), at, tokens
 
 
-def _ask_pairs(shards: int, kind: str, batch: pa.Table, answers: pa.Table) -> pa.Table:
-    _, numbers = _word_facts(batch, answers, shards)
+def _parts(shards: int, total: int, counts: np.ndarray) -> np.ndarray:
+    """Over how many shards the successors of words with these ``counts`` are dealt."""
+    return np.minimum(counts * (PARTS_PER_SHARD * shards) // max(total, 1) + 1, shards)
+
+
+def _pair_shards(shards: int, total: int, counts: np.ndarray, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The shard of each pair of word numbers; ``counts`` are those of the contexts."""
+    return (contexts + words % _parts(shards, total, counts)) % shards
+
+
+def _ask_pairs(shards: int, total: int, kind: str, batch: pa.Table, answers: pa.Table) -> pa.Table:
+    totals, numbers = _word_facts(batch, answers, shards)
     contexts, words, at, _ = _pairs(batch)
     learned = np.repeat(_array(batch.column("training")[0], "?"), _array(batch.column("lengths")[0], "<i4"))
     counts = np.bincount(at[learned], minlength=len(words)).astype("<i4")
-    first = np.flatnonzero(np.diff(contexts, prepend=-1))
-    contexts, sizes = numbers[contexts[first]], np.diff(np.append(first, len(words))).astype("<i4")
-    words, rows = numbers[words].astype(kind), []
-    for s in np.unique(contexts % shards):
-        here = contexts % shards == s
-        inside = np.repeat(here, sizes)
-        rows.append(_row(_PAIRS_ASKED, int(s), batch.column("batch")[0].as_py(), contexts[here], sizes[here],
-                         words[inside], counts[inside]))
+    totals, contexts, words, rows = totals[contexts], numbers[contexts], numbers[words], []
+    shard = _pair_shards(shards, total, totals, contexts, words)
+    for s in np.unique(shard):
+        here = np.flatnonzero(shard == s)
+        first = np.flatnonzero(np.diff(contexts[here], prepend=-1))
+        rows.append(_row(_PAIRS_ASKED, int(s), batch.column("batch")[0].as_py(), contexts[here[first]], totals[here[first]],
+                         np.diff(np.append(first, len(here))).astype("<i4"), words[here].astype(kind), counts[here]))
     return _table(_PAIRS_ASKED, rows)
 
 
-def _answer_pairs(kind: str, asked: pa.Table) -> pa.Table:
-    """Build this shard's trie from what the training texts hold and look up every batch's pairs."""
+def _answer_pairs(shards: int, total: int, kind: str, asked: pa.Table) -> pa.Table:
+    """Build this shard's trie from what the training texts hold and look up every batch's pairs.
+
+    A row without a batch tells how many successors this shard has of contexts that are split.
+    """
+    shard = asked.column("shard")[0].as_py()
+    known, at = np.unique(np.concatenate([_array(x, "<i8") for x in asked.column("contexts")]), return_index=True)
+    totals = np.concatenate([_array(x, "<i8") for x in asked.column("totals")])[at]
     asked_contexts = [np.repeat(_array(c, "<i8"), _array(n, "<i4"))
                       for c, n in zip(asked.column("contexts"), asked.column("sizes"))]
     asked_words = [_array(x, kind).astype(np.int64) for x in asked.column("words")]
@@ -148,17 +166,29 @@ def _answer_pairs(kind: str, asked: pa.Table) -> pa.Table:
     order = order[np.lexsort((words[order], contexts[order]))]
     contexts, words, counts = contexts[order], words[order], counts[order].astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])])[:len(words)])
-    trie = PairTrie(contexts[first], words[first], np.add.reduceat(counts, first) if len(first) else counts)
+    trie = PairTrie(contexts[first], words[first], np.add.reduceat(counts, first) if len(first) else counts,
+                    lambda contexts: totals[np.searchsorted(known, contexts)])
+    split = _parts(shards, total, totals[np.searchsorted(known, trie.contexts)]) > 1
     return _table(_PAIRS_ANSWERED, [
-        _row(_PAIRS_ANSWERED, batch.as_py(), asked.column("shard")[0].as_py(), *trie.look_up(c, w))
-        for batch, c, w in zip(asked.column("batch"), asked_contexts, asked_words)])
+        _row(_PAIRS_ANSWERED, None, shard, None, None, trie.contexts[split], trie.sizes[split]),
+        *[_row(_PAIRS_ANSWERED, batch.as_py(), shard, *trie.look_up(c, w), None, None)
+          for batch, c, w in zip(asked.column("batch"), asked_contexts, asked_words)]])
+
+
+def _split_contexts(rows: list) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted contexts that are split, and the distinct successors of each in all shards."""
+    if not rows:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    contexts, successors = (np.concatenate([_array(pa.scalar(bytes(row[i])), "<i8") for row in rows]) for i in (0, 1))
+    known, at = np.unique(contexts, return_inverse=True)
+    return known, np.bincount(at, successors, len(known)).astype(np.int64)
 
 
-def _score(key: str, shards: int, types: int, total: int, batch: pa.Table, answers: pa.Table) -> pa.Table:
+def _score(key: str, shards: int, types: int, total: int, split: tuple[np.ndarray, np.ndarray], batch: pa.Table, answers: pa.Table) -> pa.Table:
     told = answers.column("codes").is_valid()
     counts, numbers = _word_facts(batch, answers.filter(answers.column("counts").is_valid()), shards)
     contexts, words, at, tokens = _pairs(batch)
-    shard = numbers[contexts] % shards
+    shard = _pair_shards(shards, total, counts[contexts], numbers[contexts], numbers[words])
     codes, left_over = np.zeros(len(words), np.uint8), np.zeros(len(words), np.uint8)
     pairs = answers.filter(told)
     for s, c, o in zip(pairs.column("shard"), pairs.column("codes"), pairs.column("left_over")):
@@ -166,6 +196,9 @@ def _score(key: str, shards: int, types: int, total: int, batch: pa.Table, answe
         codes[here], left_over[here] = _array(c, "u1"), _array(o, "u1")
     single = (counts + 1) / (total + types + 1)
     left = np.where(left_over > 0, PROBABILITY[left_over], 1.0)
+    of_split = np.flatnonzero(np.isin(numbers[contexts], split[0]))
+    successors = split[1][np.searchsorted(split[0], numbers[contexts[of_split]])]
+    left[of_split] = DISCOUNT * successors / counts[contexts[of_split]]
     pair = np.log10(np.minimum(PROBABILITY[codes] + left * single[words], 1.0))
     lengths = _array(batch.column("lengths")[0], "<i4").astype(np.int64)
     starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
@@ -196,9 +229,12 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         *[F.coalesce(x, F.lit(0)) for x in (F.sum("types"), F.sum("total"), F.max("known"))]).first()
     kind = "<u4" if known * shards < 1 << 32 else "<u8"
     asked = batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
-        lambda batch, told: _ask_pairs(shards, kind, batch, told), _PAIRS_ASKED)
-    pairs = asked.groupBy("shard").applyInArrow(lambda told: _answer_pairs(kind, told), _PAIRS_ANSWERED)
-    told = answers.drop("types", "total", "known").unionByName(pairs, allowMissingColumns=True)
+        lambda batch, told: _ask_pairs(shards, total, kind, batch, told), _PAIRS_ASKED)
+    pairs = stored(asked.groupBy("shard").applyInArrow(
+        lambda told: _answer_pairs(shards, total, kind, told), _PAIRS_ANSWERED), "pair-answers")
+    split = _split_contexts(pairs.where("batch IS NULL").select("split", "successors").collect())
+    told = answers.drop("types", "total", "known").unionByName(
+        pairs.where("batch IS NOT NULL").drop("split", "successors"), allowMissingColumns=True)
     return batches.groupBy("batch").cogroup(told.groupBy("batch")).applyInArrow(
-        lambda batch, told: _score(key, shards, types, total, batch, told),
+        lambda batch, told: _score(key, shards, types, total, split, batch, told),
         f"`{key}` long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -10,6 +10,7 @@ form in a memory-mapped file that is gone when the trie is.
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 import numpy as np
 
@@ -62,10 +63,18 @@ class EliasFano:
 class PairTrie:
     """Probabilities of successors by context, from counted pairs of word numbers."""
 
-    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray):
-        """Pairs must be distinct and sorted by context, then word."""
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray,
+                 totals_of: Callable[[np.ndarray], np.ndarray] | None = None):
+        """Pairs must be distinct and sorted by context, then word.
+
+        ``totals_of`` gives the full counts of contexts of which only some successors are here.
+        """
         self.contexts, first, sizes = np.unique(contexts, return_index=True, return_counts=True)
-        totals = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
+        self.sizes = sizes
+        if totals_of:
+            totals = totals_of(self.contexts)
+        else:
+            totals = np.add.reduceat(counts, first) if len(first) else np.zeros(0)
         self.pointers = EliasFano(np.append(first, len(contexts)))
         last = words[first + sizes - 1]
         base = np.concatenate([[0], np.cumsum(last + 1)])[:-1]
