@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -55,3 +55,14 @@ def hashed_words(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarr
         length = (end - first).astype(np.uint64)
         words = mixed((sums[end] - sums[first]) * _power(_INVERSE, len(data))[first] + length)
         yield words, np.searchsorted(first, np.cumsum([1] + [len(x) for x in rows]))
+
+
+def piece_hasher(data: np.ndarray, seed: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes as many pieces of ``data`` (bytes) at once.
+
+    Equal pieces have equal hashes wherever they are; the length is not part of them.
+    """
+    base = int(odd_numbers(1, seed)[0])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * _power(base, len(data)))])
+    back = _power(pow(base, -1, 1 << 64), len(data) + 1)
+    return lambda starts, ends: mixed((sums[ends] - sums[starts]) * back[starts])

@@ -20,15 +20,18 @@ from tidewater.llm.packing import pack_pieces, token_pieces
 from tidewater.llm.quality_model import score_documents, train_on_documents
 from tidewater.llm.quality_rules import bucket_ratios, judge_quality
 from tidewater.llm.sharding import assign_shards
+from tidewater.llm.source_audit import source_divergence
 from tidewater.llm.text import fold
 from tidewater.llm.token_lengths import encoded_lengths, length_histogram
 from tidewater.llm.tokens import tokenizer_definition
+from tidewater.llm.toxicity import score_toxicity, train_on_labels
 from tidewater.llm.url_filter import judge_urls, with_address
 from tidewater.session import stored
 from tidewater.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.5
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow")]
 
@@ -120,3 +123,17 @@ def document_language_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 7) == 2
     return score_texts(read_table(spark, root, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of every document; a fifth of them is held out from training."""
+    held_out = fold(F.col("doc_id"), 5) == 0
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = train_on_labels(docs, read_table(spark, root, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def document_source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ from each other, and the terms typical of each."""
+    return source_divergence(read_table(spark, root, "documents"))
