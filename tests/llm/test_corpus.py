@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import language_model, near_duplicates
+from tidewater.llm import language_model, linking, near_duplicates
 from tidewater.llm.language_model import score_texts
 from tidewater.llm.near_duplicates import near_duplicate_groups, shingle_sets, signature
 from tidewater.llm.ngram_trie import EliasFano, PairTrie, quantised
@@ -134,6 +134,28 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, task_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_work_on_a_family_grows_with_its_copies(spark, monkeypatch):
+    """Of near copies in groups far above what is compared at once, each gives a few links and is hardly read again."""
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", 50)
+    monkeypatch.setattr(near_duplicates, "FAMILY_ROWS", 50)
+    across, counted, links = linking._across, Counter(), near_duplicates.linked_roots
+
+    def counting(name, function):
+        def call(*args):
+            rows = function(*args)
+            counted[name] += rows.count()
+            return rows
+        return call
+
+    monkeypatch.setattr(linking, "_across", counting("repeated rows", across))
+    monkeypatch.setattr(near_duplicates, "linked_roots", counting("links", links))
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(f"x{rng.random()}" if rng.random() < 0.003 else w for w in base)) for i in range(400)]
+    assert {r.component_id for r in near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()} == {0}
+    assert counted["links"] < 5 * 400 and counted["repeated rows"] < 400
+
+
 def test_similar_texts_with_unlike_signatures_are_linked(spark):
     """Of texts that share exactly 80 % of their shingles, pairs whose signatures differ in 14 or 15 values."""
     rows, tries = [], 0

@@ -14,7 +14,7 @@ and in more than 15 once in about 7,000 pairs; with 0.85, once in 290,000.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
 
@@ -24,16 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import hashed_words, mixed, odd_numbers
-from tidewater.operators.components import connected_components
+from tidewater.llm.linking import components_of, if_small, joined, linked_roots, with_components
 from tidewater.session import stored
 
 SHINGLE = 5
 VALUES = 32
 CHUNKS = 8
 MOST_DIFFERENT = 2 * CHUNKS - 1
-BUCKET_ROWS = 20_000  # rows of a bucket, and documents of a family, that one task compares
-FAMILY_ROWS = 4_000
-BROADCAST_ROWS = 500_000  # of two 8-byte columns
+BUCKET_ROWS = 20_000  # rows of a bucket, and documents of a family, that are compared at once
+FAMILY_ROWS = 1_000
 _odd = odd_numbers(VALUES + SHINGLE + 1, seed=2)
 _HASHES, _PLACES, _STEP = _odd[:VALUES], _odd[VALUES:-1], _odd[-1]
 
@@ -75,100 +74,49 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), dtype=f"S{2 * VALUES}").view("<u2").reshape(-1, VALUES)
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``bucket, member, signature``: every class once for each chunk and value left out of it."""
+def _bucketed(chunks: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``group, member, root, value``: every class once for each of ``chunks`` and value left out of it."""
     for batch in batches:
-        values = mixed(_matrix(batch.column(1)).astype(np.uint64) + np.arange(VALUES, dtype=np.uint64) * _STEP)
-        for chunk in np.array_split(np.arange(VALUES), CHUNKS):
+        values = mixed(_matrix(batch.column(2)).astype(np.uint64) + np.arange(VALUES, dtype=np.uint64) * _STEP)
+        for i in chunks:
+            chunk = np.array_split(np.arange(VALUES), CHUNKS)[i]
             whole = values[:, chunk].sum(axis=1)
             for out in chunk:
                 bucket = mixed(whole - values[:, out] + np.uint64(out))
                 yield pa.RecordBatch.from_arrays([pa.array(bucket.view(np.int64)), *batch.columns],
-                                                 ["bucket", "member", "signature"])
+                                                 ["group", "member", "root", "value"])
 
 
-def in_cells(rows: DataFrame, group: str, member: str, most: int) -> DataFrame:
-    """``rows`` with ``cell`` such that the rows of a group meet in pairs in some cell of at most
-    about ``most`` rows, sorted by cell.
-
-    Larger groups are dealt into blocks, and each pair of blocks has a cell.
-    """
-    large = stored(rows.groupBy(group).count().where(F.col("count") > most)
-                   .select(group, F.ceil(F.col("count") * 2 / most).cast("int").alias("_blocks")), "large-groups")
-    if not large.isEmpty():
-        block = F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int")
-        pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
-            F.least(other, F.col("_block")).alias("a"), F.greatest(other, F.col("_block")).alias("b")))
-        rows = (rows.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
-                .withColumn("_block", block).withColumn("_pair", F.explode(pairs))
-                .withColumn("cell", F.xxhash64(group, "_pair")).drop("_blocks", "_block", "_pair"))
-    else:
-        rows = rows.withColumn("cell", F.col(group))
-    return rows.repartition("cell").sortWithinPartitions("cell")
-
-
-def _by_cell(links: Callable[[pa.Table], Iterator[tuple]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Apply ``links`` to tables of whole cells; the first column is the cell."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        cells = batch.column(0).to_numpy()
-        if not len(cells):
-            continue
-        cut = int(np.searchsorted(cells, cells[-1]))  # the last cell may go on in the next batch
-        if cut or held and held[-1].column(0)[-1].as_py() != cells[0]:
-            yield from links(pa.Table.from_batches([*held, batch.slice(0, cut)]))
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield from links(pa.Table.from_batches(held))
-
-
-def _spread(near: Callable[[int, np.ndarray], np.ndarray], n: int) -> Iterator[tuple[int, int]]:
-    """Links that connect what ``near`` connects: it says which of some rows are near a row.
-
-    Rows already reached are never compared with each other, so a group of
-    copies costs one comparison per row.
-    """
-    left = np.arange(n)
-    while len(left):
-        first, left = int(left[0]), left[1:]
-        reached = [first]
-        while reached and len(left):
-            close = near(reached.pop(), left)
-            new = left[close]
-            left = left[~close]
-            reached.extend(new.tolist())
-            yield from ((first, int(x)) for x in new)
-
-
-def _links(pairs: list[tuple]) -> Iterator[pa.RecordBatch]:
-    if pairs:
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*pairs)], ["src", "dst"])
-
-
-def _close_signatures(table: pa.Table) -> Iterator[pa.RecordBatch]:
-    cells, members = table.column(0).to_numpy(), table.column(1).to_numpy()
+def _cells_apart(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and sizes of the cells whose rows have different roots."""
+    cells, roots = table.column(0).to_numpy(), table.column(1).to_numpy()
     starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-    sizes = np.diff(np.append(starts, len(cells)))
-    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    if not len(shared):
-        return
-    values = _matrix(table.column(2).take(pa.array(shared)))
-    members, pairs, at = members[shared], [], 0
-    for size in sizes[sizes > 1].tolist():
-        some = values[at:at + size]
-        near = lambda row, others: (some[others] != some[row]).sum(axis=1) <= MOST_DIFFERENT
-        pairs += [(members[at + a], members[at + b]) for a, b in _spread(near, size)]
-        at += size
-    yield from _links(pairs)
-
-
-def _similar_sets(percent: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
-    cells, members = table.column(0).to_numpy(), table.column(1).to_numpy()
-    starts = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])).tolist()
-    pairs = []
-    for start, end in zip(starts, [*starts[1:], len(cells)]):
-        sets = list(shingle_sets(table.column(2).slice(start, end - start).to_pylist()))
+    apart = np.minimum.reduceat(roots, starts) != np.maximum.reduceat(roots, starts)
+    return starts[apart], np.diff(np.append(starts, len(cells)))[apart]
+
+
+def _close_signatures(table: pa.Table) -> list[tuple]:
+    starts, sizes = _cells_apart(table)
+    if not len(starts):
+        return []
+    first = np.repeat(np.cumsum(sizes) - sizes, sizes)
+    rows = np.arange(len(first)) - first + np.repeat(starts, sizes)
+    values, roots = _matrix(table.column(2).take(pa.array(rows))), table.column(1).to_numpy()[rows]
+    # Most cells hold texts that are all close to the first one.
+    close = (values != values[first]).sum(axis=1) <= MOST_DIFFERENT
+    alike = np.logical_and.reduceat(close, np.cumsum(sizes) - sizes)
+    some = np.repeat(alike, sizes) & (roots != roots[first])
+    pairs = list(zip(roots[first[some]].tolist(), roots[some].tolist()))
+    for at, size in zip((np.cumsum(sizes) - sizes)[~alike].tolist(), sizes[~alike].tolist()):
+        here = values[at:at + size]
+        pairs += joined(lambda row, others: (here[others] != here[row]).sum(axis=1) <= MOST_DIFFERENT, roots[at:at + size])
+    return pairs
+
+
+def _similar_sets(percent: int, table: pa.Table) -> list[tuple]:
+    pairs, roots = [], table.column(1).to_numpy()
+    for start, size in zip(*(x.tolist() for x in _cells_apart(table))):
+        sets = list(shingle_sets(table.column(2).slice(start, size).to_pylist()))
         sizes = np.array([len(s) for s in sets])
         known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
         bounds = np.concatenate([[0], np.cumsum(sizes)])
@@ -180,14 +128,14 @@ def _similar_sets(percent: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
             some = others[fits]
             if len(some):
                 here[numbers[bounds[row]:bounds[row + 1]]] = 1
-                joined = np.concatenate([numbers[bounds[x]:bounds[x + 1]] for x in some.tolist()])
-                both = np.add.reduceat(here[joined], np.concatenate([[0], np.cumsum(sizes[some])[:-1]]))
+                together = np.concatenate([numbers[bounds[x]:bounds[x + 1]] for x in some.tolist()])
+                both = np.add.reduceat(here[together], np.concatenate([[0], np.cumsum(sizes[some])[:-1]]))
                 here[numbers[bounds[row]:bounds[row + 1]]] = 0
                 close[fits] = 100 * both >= percent * (sizes[some] + sizes[row] - both)
             return close
 
-        pairs += [(members[start + a], members[start + b]) for a, b in _spread(near, end - start)]
-    yield from _links(pairs)
+        pairs += joined(near, roots[start:start + size])
+    return pairs
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -204,21 +152,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id
         partial(_sketched, key), f"`{key}` long, n_shingles long, digest binary, signature binary"), "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min(key).alias("member"), F.first("signature").alias("signature")), "classes")
-    buckets = classes.select("member", "signature").mapInArrow(_bucketed, "bucket long, member long, signature binary")
-    cells = in_cells(buckets, "bucket", "member", BUCKET_ROWS)
-    links = "src long, dst long"
-    close = stored(cells.select("cell", "member", "signature").mapInArrow(partial(_by_cell, _close_signatures), links)
-                   .distinct(), "close-signatures")
-    ends = close.select(F.col("src").alias("v")).union(close.select("dst")).distinct()
-    families = stored(connected_components(ends, close).select(F.col("v").alias("member"), F.col("component").alias("family")),
-                      "families")
-    few = families.count() <= BROADCAST_ROWS
-    members = docs.join(F.broadcast(families) if few else families, docs[key] == families["member"])
-    cells = in_cells(members.select("family", "member", text), "family", "member", FAMILY_ROWS)
-    similar = stored(cells.select("cell", "member", text).mapInArrow(
-        partial(_by_cell, partial(_similar_sets, percent)), links), "similar")
-    ends = similar.select(F.col("src").alias("v")).union(similar.select("dst")).distinct()
-    groups = connected_components(ends, similar).select(F.col("v").alias("member"), "component")
+    # The first chunk's buckets already connect most copies, so the others only look at what is still apart.
+    families = classes.select("member", F.col("member").alias("root"), "signature")
+    for chunks in (range(1), range(1, CHUNKS)):
+        buckets = families.mapInArrow(partial(_bucketed, chunks), "group long, member long, root long, value binary")
+        close = linked_roots(buckets, _close_signatures, BUCKET_ROWS)
+        families = stored(with_components(families, components_of(close)).select("member", "root", "signature"), "families")
+    shared = families.groupBy("root").count().where("count > 1").select("root")
+    families = stored(families.join(shared, "root").select("member", F.col("root").alias("group")), "shared-families")
+    members = stored(docs.join(if_small(families), docs[key] == families["member"])
+                     .select("group", "member", F.col("member").alias("root"), F.col(text).alias("value")), "members")
+    similar = linked_roots(members, partial(_similar_sets, percent), FAMILY_ROWS)
+    groups = components_of(similar).withColumnRenamed("root", "member")
     labelled = classes.select("digest", "member").join(groups, "member", "left").select(
         "digest", F.coalesce("component", "member").alias("_component"))
     return (sketches.join(labelled, "digest", "left").withColumn("component_id", F.coalesce("_component", key))
