@@ -15,20 +15,35 @@ from pyspark.sql import functions as F
 from tidewater.session import stored
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, vertex: str = "v",
+BROADCAST_ROWS = 500_000  # of two or three 8-byte columns
+LEAST_FILES = 8
+ROWS_PER_FILE = 200_000
+
+
+def if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast if there are at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def connected_components(vertices: DataFrame | None, edges: DataFrame, vertex: str = "v",
                          src: str = "src", dst: str = "dst") -> DataFrame:
-    """``vertex, component``: component is the smallest vertex value of its component."""
-    both = stored(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-                  .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-                  .where(F.col("a") != F.col("b")).distinct(), "edges")
-    labels = stored(vertices.select(F.col(vertex).alias("v")).distinct()
-                    .select("v", F.col("v").alias("label"), F.lit(True).alias("changed")), "labels")
+    """``vertex, component``: component is the smallest vertex value of its component.
+
+    Without ``vertices`` they are the ends of ``edges``.
+    """
+    both = stored(edges.select(F.explode(F.array(F.struct(F.col(src).alias("a"), F.col(dst).alias("b")),
+                                                 F.struct(F.col(dst).alias("a"), F.col(src).alias("b")))).alias("edge"))
+                  .select("edge.*").where(F.col("a") != F.col("b")).distinct(), "edges")
+    vertices = both.select(F.col("a").alias("v")) if vertices is None else vertices.select(F.col(vertex).alias("v"))
+    # A table of few rows in many files would cost more to write than to compute.
+    files = max(LEAST_FILES, both.count() // ROWS_PER_FILE)
+    labels = stored(vertices.distinct().select("v", F.col("v").alias("label"), F.lit(True).alias("changed")), "labels")
     while not labels.where("changed").isEmpty():
-        offered = both.join(labels, both["a"] == labels["v"]).select(F.col("b").alias("v"), "label")
+        offered = both.join(if_small(labels), both["a"] == labels["v"]).select(F.col("b").alias("v"), "label")
         lowest = stored(labels.select("v", "label", F.col("label").alias("old")).unionByName(
-            offered, allowMissingColumns=True).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old")),
-            "labels")
+            offered, allowMissingColumns=True).groupBy("v").agg(F.min("label").alias("label"), F.max("old").alias("old"))
+            .coalesce(files), "labels")
         onward = lowest.select(F.col("v").alias("label"), F.col("label").alias("next"))
-        labels = stored(lowest.join(onward, "label").select(
+        labels = stored(lowest.join(if_small(onward), "label").select(
             "v", F.col("next").alias("label"), (F.col("next") < F.col("old")).alias("changed")), "labels")
     return labels.select(F.col("v").alias(vertex), F.col("label").alias("component"))
