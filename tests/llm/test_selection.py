@@ -9,6 +9,7 @@ from importlib.resources import files
 import numpy as np
 import pytest
 
+from tidewater.llm import decontaminate
 from tidewater.llm.decontaminate import PassageIndex, find_passages
 from tidewater.llm.licence_texts import known_licences
 from tidewater.llm.licences import find_licences
@@ -153,5 +154,21 @@ def test_passages_are_found_with_edits(spark):
     assert set(items[5][1].split()) & set(words[row.first_word:row.last_word + 1])
 
 
+def test_fragments_at_every_start_and_no_passage_across_documents(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 300)  # several blocks
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    item, other = text(200), text(90)
+    length = decontaminate.WINDOW + decontaminate.STEP - 1
+    rows = [(i, f"{text(40)} {item[i:i + length]} {text(40)}") for i in range(200 - length + 1)]
+    # Neighbouring documents that share an item between them: neither holds enough of it.
+    rows += [(500, text(60) + " " + other[:45]), (501, other[45:] + " " + text(60)), (502, "So it is."), (503, "Well, so it is.")]
+    docs = spark.createDataFrame(rows, DOCS).coalesce(1)
+    items = spark.createDataFrame([(1, item), (2, other), (3, "so  it is."), (4, None), (5, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in find_passages(docs, items).collect()}
+    assert found == {(i, 1) for i in range(200 - length + 1)} | {(502, 3)}
+    assert find_passages(docs.limit(0), items).count() == find_passages(docs, items.limit(0)).count() == 0
+
+
 def test_no_benchmark_gives_no_passages():
     assert PassageIndex([]).search(b"some text that is long enough").empty

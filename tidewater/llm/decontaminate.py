@@ -16,12 +16,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-WINDOW = 96
-STEP = 24
+from tidewater.session import stored
+
+WINDOW = 64
+STEP = 8
 EDIT_SHARE = 0.1
 GRAM = 8  # bytes, so that a q-gram is one 64-bit number
-BLOCK_BYTES = 1 << 20  # of benchmark text that tasks hold at once
+BLOCK_BYTES = 1 << 19  # of benchmark text that the driver and tasks hold at once, about
+_GAP = 2 * GRAM  # bytes between neighbouring texts, more than any window may have edits
 _TEXT_BYTES = 4 << 20  # of documents that a task looks at together
 _FILTER_BITS = 22
 
@@ -47,11 +51,13 @@ class PassageIndex:
     """The windows of some benchmark items and where their q-grams are."""
 
     def __init__(self, items: list[tuple[object, str | None]]):
-        self.owner, windows = [], []
+        self.owner, windows, self.short = [], [], {}
         for item, text in items:
             plain = _plain(text)
             if len(plain) < 2 * GRAM:
-                continue  # too short to tell a copy from chance
+                if plain:  # too short to tell a copy from chance inside a text
+                    self.short.setdefault(plain, []).append(item)
+                continue
             last = max(len(plain) - WINDOW, 0)
             for start in sorted({*range(0, last, STEP), last}):
                 self.owner.append(item)
@@ -122,12 +128,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     """``key, item, first_word, last_word, edits``: each document that holds a passage of each item.
 
     A passage is a window of ``WINDOW`` bytes, or the whole item if shorter, with
-    at most ``EDIT_SHARE`` of it edited; case and white space do not count. The
-    word numbers (from 0) span all passages of the item in the document; ``edits``
-    is that of the best window. Null and empty documents, and items under
-    ``2 * GRAM`` bytes, give no rows. Repeated documents give repeated rows.
-    Benchmarks are held in blocks of ``BLOCK_BYTES``, each compared with all
-    documents.
+    at most ``EDIT_SHARE`` of it edited; case and white space do not count. So any
+    fragment of ``WINDOW + STEP - 1`` bytes is found. Items under ``2 * GRAM`` bytes
+    are found only where they are a document's whole text. The word numbers (from 0)
+    span all passages of the item in the document; ``edits`` is that of the best window.
+
+    Null and empty documents and items give no rows. Documents are searched whole,
+    however long. Repeated documents give repeated rows, as do repeated items with
+    different ids. Other columns are ignored. The benchmark is dealt into blocks of
+    about ``BLOCK_BYTES``, and all documents are searched for one block at a time.
     """
     kinds = f"`{key}` {docs.schema[key].dataType.simpleString()}, `{item}` {benchmark.schema[item].dataType.simpleString()}"
     schema = f"{kinds}, first_word long, last_word long, edits long"
@@ -138,33 +147,38 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts = [_plain(x) for x in batch.column(1).to_pylist()]
-                upto = np.cumsum([0] + [len(x) + 1 for x in texts])
+                whole = [(d, i, 0, text.count(b" "), 0) for d, text in enumerate(texts) for i in index.short.get(text, ())]
+                if whole:
+                    yield rows(batch, whole)
+                upto = np.cumsum([0] + [len(x) + _GAP for x in texts])
                 first = 0
                 while first < len(texts):
                     last = max(first + 1, int(np.searchsorted(upto, upto[first] + _TEXT_BYTES)))
-                    found = index.search(b"\0".join(texts[first:last]))
+                    found = index.search(bytes(_GAP).join(texts[first:last]))
                     if len(found):
-                        yield rows(batch, texts, upto, first, found)
+                        yield rows(batch, passages(texts, upto, first, found))
                     first = last
 
-        def rows(batch, texts, upto, first, found) -> pa.RecordBatch:
+        def passages(texts, upto, first, found) -> list[tuple]:
             found["doc"] = np.searchsorted(upto, found["end"] + upto[first] - 1, side="right") - 1
             found["item"] = found["window"].map(dict(enumerate(index.owner)))
             best = found.groupby(["doc", "item"], as_index=False).agg({"start": "min", "end": "max", "edits": "min"})
-            words = [[texts[d][:max(at - int(upto[d] - upto[first]), 0)].count(b" ") for at in (start, end - 1)]
-                     for d, start, end in zip(best["doc"], best["start"], best["end"])]
+            word = lambda d, at: texts[d][:max(at - int(upto[d] - upto[first]), 0)].count(b" ")
+            return [(d, i, word(d, start), word(d, end - 1), edits) for d, i, start, end, edits in zip(
+                *(best[c].tolist() for c in ("doc", "item", "start", "end", "edits")))]
+
+        def rows(batch, found) -> pa.RecordBatch:
+            doc, items, *numbers = zip(*found)
             return pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(best["doc"])), pa.array(best["item"]),
-                 pa.array([w[0] for w in words], pa.int64()), pa.array([w[1] for w in words], pa.int64()),
-                 pa.array(best["edits"], pa.int64())], [key, item, "first_word", "last_word", "edits"])
+                [batch.column(0).take(pa.array(doc)), pa.array(items), *[pa.array(x, pa.int64()) for x in numbers]],
+                [key, item, "first_word", "last_word", "edits"])
 
         return docs.select(key, text).mapInArrow(look, schema)
 
-    blocks, size = [[]], 0
-    for row in benchmark.select(item, item_text).toLocalIterator():
-        size += len(row[1] or "")
-        if size > BLOCK_BYTES and blocks[-1]:
-            blocks.append([])
-            size = len(row[1] or "")
-        blocks[-1].append((row[0], row[1]))
-    return reduce(DataFrame.unionByName, [with_block(block) for block in blocks])
+    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
+    blocks = -(-size // BLOCK_BYTES)
+    dealt = benchmark.select(item, item_text, F.pmod(F.xxhash64(item_text), F.lit(max(blocks, 1))).alias("_block"))
+    in_block = lambda n: with_block([(row[0], row[1]) for row in dealt.where(F.col("_block") == n).collect()])
+    if blocks <= 1:
+        return in_block(0)
+    return reduce(DataFrame.unionByName, [stored(in_block(n), "passages") for n in range(blocks)])

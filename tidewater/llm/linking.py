@@ -17,22 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.components import connected_components
+from tidewater.operators.components import connected_components, if_small
 from tidewater.session import stored
 
-BROADCAST_ROWS = 500_000  # of two or three 8-byte columns
 LINKS = "src long, dst long"
 
 
-def if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, to be broadcast if there are at most ``BROADCAST_ROWS``."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def components_of(links: DataFrame) -> DataFrame:
     """``root, component`` of all ends of ``links``."""
-    ends = links.select(F.col("src").alias("root")).union(links.select("dst")).distinct()
-    return stored(connected_components(ends, links, "root"), "components")
+    return connected_components(None, links, "root")
 
 
 def with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -104,6 +97,17 @@ def _across(rows: DataFrame, most: int) -> DataFrame:
             .withColumn("cell", F.xxhash64("group", "at")))
 
 
+def _fewer(links: DataFrame) -> DataFrame:
+    """Links that connect the same. Copies meet in many cells, each with another first row.
+
+    Every root is linked with the least of those below it that it has a link with, and so are these.
+    """
+    below = (links.select(F.greatest("src", "dst").alias("root"), F.least("src", "dst").alias("other"))
+             .groupBy("root").agg(F.min("other").alias("src"), F.collect_set("other").alias("others")))
+    ends = F.explode(F.array_append("others", F.col("root"))).alias("dst")
+    return below.select("src", ends).where("src != dst")
+
+
 def linked_roots(rows: DataFrame, links: Callable[[pa.Table], list[tuple]], most: int) -> DataFrame:
     """``src, dst``: links between the roots of ``rows`` (``group, member, root, value``) of the same group.
 
@@ -111,19 +115,19 @@ def linked_roots(rows: DataFrame, links: Callable[[pa.Table], list[tuple]], most
     that connect all its rows which belong together. A cell has about ``most`` rows. Pass a stored table.
     """
     def look(cells: DataFrame) -> DataFrame:
-        cells = cells.select("cell", "root", "value").repartition("cell").sortWithinPartitions("cell")
-        return stored(cells.mapInArrow(partial(whole_cells, links), LINKS).distinct(), "links")
+        cells = cells.select("cell", "root", "value").repartition("cell").sortWithinPartitions("cell", "root")
+        return _fewer(cells.mapInArrow(partial(whole_cells, links), LINKS))
 
     large = stored(rows.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
                    .select("group", F.ceil(F.col("n") / most).cast("int").alias("blocks")), "large-groups")
     if large.isEmpty():
         return look(rows.withColumn("cell", F.col("group")))
     block = F.pmod(F.xxhash64("member"), F.col("blocks"))
-    found = [look(rows.join(if_small(large), "group", "left").withColumn(
-        "cell", F.when(F.col("blocks").isNull(), F.col("group")).otherwise(F.xxhash64("group", block))))]
+    found = [stored(look(rows.join(if_small(large), "group", "left").withColumn(
+        "cell", F.when(F.col("blocks").isNull(), F.col("group")).otherwise(F.xxhash64("group", block)))), "links")]
     rows = stored(with_components(rows.join(if_small(large.select("group")), "group"), components_of(found[0])), "large-rows")
     first = rows.groupBy("group", "root").agg(F.min("member").alias("member"))
-    found.append(look(_across(rows.join(if_small(first), ["group", "root", "member"], "left_semi"), most)))
+    found.append(stored(look(_across(rows.join(if_small(first), ["group", "root", "member"], "left_semi"), most)), "links"))
     if not found[1].isEmpty():
         rows = with_components(rows, components_of(found[1]))
     found.append(look(_across(rows, most)))

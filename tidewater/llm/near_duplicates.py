@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.hashing import hashed_words, mixed, odd_numbers
-from tidewater.llm.linking import components_of, if_small, joined, linked_roots, with_components
+from tidewater.llm.linking import components_of, joined, linked_roots
+from tidewater.operators.components import if_small
 from tidewater.session import stored
 
 SHINGLE = 5
@@ -32,7 +33,7 @@ VALUES = 32
 CHUNKS = 8
 MOST_DIFFERENT = 2 * CHUNKS - 1
 BUCKET_ROWS = 20_000  # rows of a bucket, and documents of a family, that are compared at once
-FAMILY_ROWS = 1_000
+FAMILY_ROWS = 4_000
 _odd = odd_numbers(VALUES + SHINGLE + 1, seed=2)
 _HASHES, _PLACES, _STEP = _odd[:VALUES], _odd[VALUES:-1], _odd[-1]
 
@@ -74,12 +75,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), dtype=f"S{2 * VALUES}").view("<u2").reshape(-1, VALUES)
 
 
-def _bucketed(chunks: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``group, member, root, value``: every class once for each of ``chunks`` and value left out of it."""
+def _bucketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``group, member, root, value``: every class once for each chunk and value left out of it."""
     for batch in batches:
         values = mixed(_matrix(batch.column(2)).astype(np.uint64) + np.arange(VALUES, dtype=np.uint64) * _STEP)
-        for i in chunks:
-            chunk = np.array_split(np.arange(VALUES), CHUNKS)[i]
+        for chunk in np.array_split(np.arange(VALUES), CHUNKS):
             whole = values[:, chunk].sum(axis=1)
             for out in chunk:
                 bucket = mixed(whole - values[:, out] + np.uint64(out))
@@ -152,14 +152,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85, key: str = "doc_id
         partial(_sketched, key), f"`{key}` long, n_shingles long, digest binary, signature binary"), "sketches")
     classes = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(
         F.min(key).alias("member"), F.first("signature").alias("signature")), "classes")
-    # The first chunk's buckets already connect most copies, so the others only look at what is still apart.
-    families = classes.select("member", F.col("member").alias("root"), "signature")
-    for chunks in (range(1), range(1, CHUNKS)):
-        buckets = families.mapInArrow(partial(_bucketed, chunks), "group long, member long, root long, value binary")
-        close = linked_roots(buckets, _close_signatures, BUCKET_ROWS)
-        families = stored(with_components(families, components_of(close)).select("member", "root", "signature"), "families")
-    shared = families.groupBy("root").count().where("count > 1").select("root")
-    families = stored(families.join(shared, "root").select("member", F.col("root").alias("group")), "shared-families")
+    buckets = classes.select("member", F.col("member").alias("root"), "signature").mapInArrow(
+        _bucketed, "group long, member long, root long, value binary")
+    families = components_of(linked_roots(buckets, _close_signatures, BUCKET_ROWS)).select(
+        F.col("root").alias("member"), F.col("component").alias("group"))
     members = stored(docs.join(if_small(families), docs[key] == families["member"])
                      .select("group", "member", F.col("member").alias("root"), F.col(text).alias("value")), "members")
     similar = linked_roots(members, partial(_similar_sets, percent), FAMILY_ROWS)
