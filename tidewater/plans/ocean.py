@@ -20,6 +20,7 @@ from tidewater.functions import (EARTH_RADIUS_KM, canonical_code, flag_is_good,
 from tidewater.functions.geo import unit_vector_km
 from tidewater.functions.time import epoch_micros
 from tidewater.operators.components import connected_components
+from tidewater.operators.offsets import common_offsets
 from tidewater.operators.reshape import flatten_time_depth
 from tidewater.operators.sequence import running_count, with_previous
 from tidewater.operators.upsert import file_age, newest_wins
@@ -162,10 +163,24 @@ def merge_observations(raw: DataFrame, listing: DataFrame, store: str) -> DataFr
     return merged.select(*OBSERVATION_KEYS, *OBSERVATION_VALUES)
 
 
+def _grid_day() -> list[Column]:
+    """The day and one-degree cell of an observation."""
+    return [F.to_date("TIME").alias("day"), F.floor("LATITUDE").cast("int").alias("lat_cell"),
+            F.floor("LONGITUDE").cast("int").alias("lon_cell")]
+
+
+def platform_offsets(cleaned: DataFrame) -> DataFrame:
+    """Each platform's constant temperature offset from those that measured the same waters on the same days.
+
+    A platform's mean per one-degree cell and day counts once, however many observations it has.
+    """
+    means = on_globe(clean_temperatures(cleaned)).groupBy("platform", *_grid_day()).agg(F.avg("TEMP").alias("mean_temp"))
+    return common_offsets(means, "platform", ["day", "lat_cell", "lon_cell"], "mean_temp")
+
+
 def grid_daily_mean(cleaned: DataFrame) -> DataFrame:
     rows = on_globe(clean_temperatures(cleaned))
-    return rows.groupBy(F.to_date("TIME").alias("day"), F.floor("LATITUDE").cast("int").alias("lat_cell"),
-                        F.floor("LONGITUDE").cast("int").alias("lon_cell")).agg(
+    return rows.groupBy(*_grid_day()).agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("platform").alias("platforms"), F.avg("TEMP").alias("mean_temp"))
 
 
@@ -458,6 +473,10 @@ def ocean_grid_daily_mean(spark, root):
     return grid_daily_mean(_clean(spark, root))
 
 
+def ocean_platform_offsets(spark, root):
+    return platform_offsets(_clean(spark, root))
+
+
 def ocean_gap_filled_map(spark, root):
     return gap_filled_map(_clean(spark, root))
 
