@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.ranks import gapless_ranks
 from tidewater.llm.tokens import word_encoder
 
-SIZE_GROUPS = 200
+SIZE_GROUPS = 200  # at most
+PIECES_PER_GROUP = 4  # at least, but for the only group of very few
 SHORT_SHARE = 3  # pieces up to a third of a sequence are short
 
 
@@ -143,9 +144,9 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 
     long = [x for x in lengths if x > capacity // SHORT_SHARE]
     upto = np.cumsum([counts[x] for x in long])
-    if long and upto[-1] >= 4 * SIZE_GROUPS:
+    if long:
         # Groups as runs [length, pieces left]; a length may be in two groups.
-        bounds = np.linspace(0, upto[-1], SIZE_GROUPS + 1).astype(int)
+        bounds = np.linspace(0, upto[-1], min(SIZE_GROUPS, max(int(upto[-1]) // PIECES_PER_GROUP, 1)) + 1).astype(int)
         groups: dict[int, list[list[int]]] = {}
         for low, high in zip(bounds[:-1], bounds[1:]):
             inside = [[x, int(min(end, high) - max(end - counts[x], low))] for x, end in zip(long, upto)
