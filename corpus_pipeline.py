@@ -2,6 +2,11 @@
 
 Each stage gets what the one before it kept, written as Parquet in between, so a
 failed run can go on from the last finished stage.
+
+All stages treat null and empty texts alike: they fail the rules of the first stage. Texts
+are judged whole, however long. Repeated rows are judged alike; near-duplicates share one
+``doc_id`` then and stay or go together. Columns keep their values even if they are named like
+one that a stage computes. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,14 +23,19 @@ from tidewater.tables import read_table
 SIMILAR_PERCENT = 80  # of the five-word shingles of two documents together that both have
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """What operators read of ``docs``, with the whole row aside, where no computed column can replace its own."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("_document"))
+
+
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the counts and resemble trusted text."""
-    return judged_by_rules(docs, sf_dir).where("kept").select(docs.columns)
+    return judged_by_rules(_whole(docs), sf_dir).where("kept").select("_document.*")
 
 
 def keep_by_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the learned model finds good."""
-    return scored_by_model(docs, sf_dir).where(F.col("score") >= GOOD_SCORE).select(docs.columns)
+    return scored_by_model(_whole(docs), sf_dir).where(F.col("score") >= GOOD_SCORE).select("_document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
