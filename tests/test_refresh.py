@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows
 from tidewater.plans import aquaculture, bulletin, fishery, refresh
-from tidewater.sinks.csv import EmptyInputError
+from tidewater.sinks.csv import EmptyInputError, read_snapshots, snapshot_write
 
 
 def _documents(df):
@@ -65,3 +65,13 @@ def test_a_day_whose_pages_all_failed_is_not_loaded(spark, small_dir, tmp_path):
     with pytest.raises(EmptyInputError):
         refresh.load_bulletin_day(pages.withColumn("status", pages["status"] * 0 + 503), day, str(tmp_path))
     assert refresh.read_snapshots(spark, f"{tmp_path}/files", refresh.BULLETIN_FIELDS).collect() == before
+
+
+def test_a_day_is_one_file_whatever_the_session_says(spark, tmp_path):
+    rows = spark.range(50).selectExpr("date'2025-04-01' snapshot_date", "cast(id AS string) area")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "7")
+    try:
+        snapshot_write(rows, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    assert read_snapshots(spark, str(tmp_path), ["area"]).count() == 50

@@ -21,11 +21,6 @@ def ustrip(c) -> Column:
     return F.trim(_col(c), F.lit(UNICODE_SPACE))
 
 
-def trim_spaces(c) -> Column:
-    """Remove leading and trailing space characters only (not tabs)."""
-    return F.trim(_col(c))
-
-
 def path_basename(c) -> Column:
     """Last segment of a slash-separated path, ignoring a trailing slash."""
     return F.substring_index(F.regexp_replace(_col(c), "/+$", ""), "/", -1)

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import path_basename
 
 LISTING_SCHEMA = "path string, length long, modification_time timestamp_ntz"
 
@@ -37,7 +36,3 @@ def manifest(listing: DataFrame, folder: str, suffix: str) -> DataFrame:
     inside = F.col("path").startswith(folder) & ~rest.contains("/") & F.col("path").endswith(suffix)
     return listing.where(inside).select("path", rest.alias("file_name"), "length",
                                         F.col("modification_time").cast("timestamp_ntz").alias("modification_time"))
-
-
-def with_basename(listing: DataFrame, name: str = "file_name") -> DataFrame:
-    return listing.withColumn(name, path_basename("path"))
