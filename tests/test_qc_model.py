@@ -46,6 +46,12 @@ def test_neighbours_do_not_depend_on_the_day_boundary(spark):
     assert first[0]["neighbours"] == 19 and first[100]["neighbours"] == 37
 
 
+def test_observations_without_a_time_have_no_neighbours(spark):
+    rows = [(i, "p", None, 1.0, 1.0, 0.0, 10.0 + i, None) for i in range(5)]
+    got = qc_model.observation_features(spark.createDataFrame(rows, SCHEMA)).select("neighbours", "from_previous", "spread").distinct()
+    assert [tuple(r) for r in got.collect()] == [(1.0, 0.0, 0.0)]
+
+
 def test_without_reviews_nothing_is_scored(spark):
     got = qc_model.prescreen(spark.createDataFrame(_series(False)[:50], SCHEMA)).collect()
     assert len(got) == 50 and all(r["p_bad"] is None and r["held_out_auc"] is None for r in got)

@@ -44,8 +44,9 @@ def observation_features(observations: DataFrame) -> DataFrame:
     usable = F.when(~F.isnan("TEMP"), F.col("TEMP"))
     rows = observations.select(
         "obs_id", F.col("TRAJECTORY").alias("platform"), "TIME", "DEPH", "LATITUDE", "LONGITUDE", "TEMP_QC",
-        usable.alias("t"), F.coalesce(F.floor(epoch_micros("TIME") / 1_000_000), F.lit(0)).alias("second"))
-    series = Window.partitionBy("platform", "DEPH", "tile").orderBy("second")
+        usable.alias("t"), F.coalesce(F.floor(epoch_micros("TIME") / 1_000_000), F.lit(0)).alias("second"),
+        F.when(F.col("TIME").isNull(), F.col("obs_id")).alias("alone"))
+    series = Window.partitionBy("platform", "DEPH", "tile", "alone").orderBy("second")
     around = F.sort_array(F.collect_list("t").over(series.rangeBetween(-AROUND, AROUND)))
     seen = _in_tiles(rows).withColumns({
         "previous": F.last("t", ignorenulls=True).over(series.rangeBetween(-AROUND, -1)),
