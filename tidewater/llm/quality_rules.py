@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import bind, words
+from tidewater.operators.components import if_small
 
 BUCKETS = 1 << 13
 LEAST_RATIO = -0.25
@@ -69,10 +70,11 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     """The log ratio of every bucket's probability in trusted text to that in all of ``docs``.
 
     ``trusted`` lists the keys of trusted documents. Both corpora are counted
-    whole. Buckets are the only thing collected.
+    whole. Buckets are the only thing collected. Texts are shuffled only if the keys
+    are too many to be broadcast.
     """
     chosen = trusted.select(key).distinct().withColumn("_trusted", F.lit(1))
-    marked = docs.select(key, text).join(chosen.hint("shuffle_hash"), key, "left")  # texts need no sorting
+    marked = docs.select(key, text).join(if_small(chosen.hint("shuffle_hash")), key, "left")  # texts need no sorting
     rows = (_with_buckets(marked, text).select("_trusted", F.explode("_buckets").alias("bucket")).groupBy("bucket")
             .agg(F.count(F.lit(1)).alias("raw"), F.count("_trusted").alias("target")).collect())
     counts = np.ones((2, BUCKETS))
