@@ -9,6 +9,7 @@ import pytest
 from conftest import assert_same_rows
 from tidewater.plans import aquaculture, bulletin, fishery, refresh
 from tidewater.sinks.csv import EmptyInputError, read_snapshots, snapshot_write
+from tidewater.sinks.documents import document_load, stored_documents
 
 
 def _documents(df):
@@ -75,3 +76,15 @@ def test_a_day_is_one_file_whatever_the_session_says(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
     assert read_snapshots(spark, str(tmp_path), ["area"]).count() == 50
+
+
+def test_a_failed_replacement_keeps_the_old_documents(spark, tmp_path):
+    root, held = str(tmp_path), lambda: sorted(json.loads(r["doc"])["id"] for r in stored_documents(spark, root, "c").collect())
+    document_load(spark.range(2), root, "c")
+    document_load(spark.range(3), root, "c", replace=True)
+    assert held() == [0, 1, 2]
+    with pytest.raises(Exception, match="broken"):
+        document_load(spark.range(9).selectExpr("IF(id = 8, raise_error('broken'), id) AS id"), root, "c", replace=True)
+    assert held() == [0, 1, 2]
+    document_load(spark.range(7, 8), root, "c")
+    assert held() == [0, 1, 2, 7]
