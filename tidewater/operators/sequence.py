@@ -10,6 +10,8 @@ identical to the single-window form.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,3 +55,23 @@ def running_count(df: DataFrame, keys: list[str], order_col: str, flag_col: str,
     offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
     joined = staged.join(offsets, keys + ["_b"], "left")
     return joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int")).drop("_b", "_local", "_offset")
+
+
+def earlier_max(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
+                bucket_seconds: int = 86400) -> DataFrame:
+    """Add the largest ``value`` among the rows before each row of the same key; the first row gets NULL.
+
+    Rows are ordered by the time ``order[0]``, then by the other columns. Rows with NULL
+    keys belong together, and NULL times come first. Pass a stored table: it is read twice.
+    """
+    staged = df.withColumn("_b", _bucket(order[0], bucket_seconds))
+    inner = Window.partitionBy(*keys, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    staged = staged.withColumn("_local", F.max(value).over(inner))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    group = [*keys, "_b"]
+    tops = df.withColumn("_b", _bucket(order[0], bucket_seconds)).groupBy(*group).agg(F.max(value).alias("_top"))
+    tops = tops.withColumn("_before", F.max("_top").over(before)).select(
+        *[F.col(c).alias(f"_of_{c}") for c in group], "_before")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group])
+    return (staged.join(tops, same).withColumn(out, F.greatest("_local", "_before"))
+            .drop("_b", "_local", "_before", *[f"_of_{c}" for c in group]))

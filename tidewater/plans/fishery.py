@@ -15,6 +15,7 @@ from tidewater.functions import lenient_double, strict_int
 from tidewater.operators.ordering import with_global_position
 from tidewater.operators.reshape import key_join, union_by_name
 from tidewater.plans.sql_rules import lenient, strict_int as strict_int_sql
+from tidewater.session import stored
 
 KEYS = ["Entity", "Code", "Year"]
 FARMED = "Aquaculture_Fish_Production_MT"
@@ -170,10 +171,18 @@ def aquaculture_share(typed_panel: DataFrame) -> DataFrame:
 
 
 def consumption_rank(typed_panel: DataFrame) -> DataFrame:
-    rows = typed_panel.where(F.col("Year").isNotNull() & F.col(SUPPLY).isNotNull() & ~F.isnan(SUPPLY))
-    w = Window.partitionBy("Year").orderBy(F.col(SUPPLY).desc())
-    return rows.select("Year", "Entity", "Code", F.col(SUPPLY).alias("consumption_kg"),
-                       F.dense_rank().over(w).cast("int").alias("rank"))
+    """Entities ranked by consumption within their year; equal values share a rank and leave no gap.
+
+    The distinct values of all years are numbered in one distributed sort, so no task holds a whole year.
+    """
+    rows = stored(typed_panel.where(F.col("Year").isNotNull() & F.col(SUPPLY).isNotNull() & ~F.isnan(SUPPLY))
+                  .select("Year", "Entity", "Code", F.col(SUPPLY).alias("consumption_kg")), "consumption")
+    values = with_global_position(rows.select("Year", "consumption_kg").distinct(),
+                                  [F.col("Year"), F.col("consumption_kg").desc()])
+    first = values.groupBy("Year").agg(F.min("position").alias("_first"))
+    ranks = values.join(first, "Year").select(
+        "Year", "consumption_kg", (F.col("position") - F.col("_first") + 1).cast("int").alias("rank"))
+    return rows.join(ranks, ["Year", "consumption_kg"]).select("Year", "Entity", "Code", "consumption_kg", "rank")
 
 
 # ---------------------------------------------------------------- jobs over stored tables
@@ -279,3 +288,9 @@ SELECT years.year,
        (SELECT count(DISTINCT (Entity, Code)) FROM num WHERE num.year = years.year) AS entities
 FROM years
 """
+
+CONSUMPTION_RANK_SQL = f"""
+SELECT Year, Entity, Code, {SUPPLY} AS consumption_kg,
+       CAST(dense_rank() OVER (PARTITION BY Year ORDER BY {SUPPLY} DESC) AS INTEGER) AS rank
+FROM ({PANEL_SQL}) WHERE Year IS NOT NULL AND {SUPPLY} IS NOT NULL AND NOT isnan({SUPPLY})
+"""

@@ -22,10 +22,10 @@ from tidewater.functions.time import epoch_micros
 from tidewater.operators.components import connected_components
 from tidewater.operators.offsets import common_offsets
 from tidewater.operators.reshape import flatten_time_depth
-from tidewater.operators.sequence import running_count, with_previous
+from tidewater.operators.sequence import earlier_max, running_count, with_previous
 from tidewater.operators.upsert import file_age, newest_wins
 from tidewater.plans.sql_rules import CLEAN_OBSERVATIONS, CLEAN_TEMPERATURES, canonical, good_flag, iso_time, lenient, strip
-from tidewater.session import scratch_folder
+from tidewater.session import scratch_folder, stored
 from tidewater.sinks.versions import merge_version
 
 QC_FLAGS = ["TIME_QC", "POSITION_QC", "TEMP_QC"]
@@ -290,9 +290,7 @@ def late_files(raw: DataFrame, listing: DataFrame) -> DataFrame:
     per_file = rows.groupBy("source_file").agg(F.min("platform").alias("platform"), F.min("t").alias("min_time"),
                                                F.max("t").alias("max_time"))
     files = per_file.join(listing.select(F.col("path").alias("source_file"), "modification_time"), "source_file")
-    w = (Window.partitionBy("platform").orderBy("modification_time", "source_file")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    seen = files.withColumn("_earlier_max", F.max("max_time").over(w))
+    seen = earlier_max(stored(files, "file-times"), ["platform"], ["modification_time", "source_file"], "max_time", "_earlier_max")
     return seen.select("source_file", "platform", "modification_time", "min_time", "max_time",
                        F.coalesce(F.col("_earlier_max") > F.col("min_time"), F.lit(False)).alias("late"))
 
@@ -513,10 +511,6 @@ def ocean_platform_colocation(spark, root):
     return platform_colocation(_clean(spark, root))
 
 
-def ocean_observations_from_arrays(spark, root):
-    return from_arrays(tables.read_table(spark, root, tables.OCEAN_ARRAYS))
-
-
 def ocean_arrays_depth_profile(spark, root):
     return depth_profile(from_arrays(tables.read_table(spark, root, tables.OCEAN_ARRAYS)))
 
