@@ -23,6 +23,7 @@ from tidewater.llm.sharding import assign_shards
 from tidewater.llm.text import fold
 from tidewater.llm.token_lengths import length_histogram
 from tidewater.llm.tokens import tokenizer_definition, word_encoder
+from tidewater.session import stored
 
 DOCS = "doc_id long, text string"
 ODD = [None, "", " \n ", "One.", "<|endoftext|> a<|endoftext|>b", "ΣΑΣ é é ½ ² ŉ it's 12,5", "日本語 テスト 🎉🎉", "x" * 3000,
@@ -188,7 +189,8 @@ def test_trie_knows_its_pairs_only():
     assert (trie.look_up(contexts, words)[0] == quantised((counts - 0.75) / totals[contexts])).all()
 
 
-def test_language_scores_match_plain_counts(spark):
+@pytest.mark.parametrize("sizes", [{}, {"batch_rows": 3, "fan_out": 2}])  # without and with merged batches
+def test_language_scores_match_plain_counts(spark, sizes):
     rng = random.Random(6)
     texts = [None, "", "unseen words only", "The THE the"] + [
         " ".join(rng.choice("the of a tide ship sea net".split()) for _ in range(rng.randint(1, 80))) for _ in range(120)]
@@ -203,7 +205,7 @@ def test_language_scores_match_plain_counts(spark):
     followers, total = Counter(a for a, _ in pairs), sum(single.values())
     alone = lambda w: (single[w] + 1) / (total + len(single) + 1)
     after = lambda a, w: (max(pairs[a, w] - 0.75, 0) + 0.75 * followers[a] * alone(w)) / single[a] if single[a] else alone(w)
-    for r in score_texts(docs, fold(F.col("doc_id"), 7) != 2).collect():
+    for r in score_texts(docs, fold(F.col("doc_id"), 7) != 2, **sizes).collect():
         row = tokens[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(row), sum(single[w] > 0 for w in row), total)
         assert r.base_score == pytest.approx(sum(math.log10(alone(w)) for w in row))
@@ -211,6 +213,26 @@ def test_language_scores_match_plain_counts(spark):
         assert abs(r.score - exact) <= 0.02 * len(row)  # codes are in steps of 0.035
 
 
+def test_exchanged_rows_grow_with_the_batches(spark, monkeypatch):
+    written = Counter()
+
+    def counted(df, label):
+        table = stored(df, label)
+        written[label] += table.count()
+        return table
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    rows = []
+    for n in (100, 200):
+        docs = spark.range(n).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(
+            F.sequence(F.lit(1), F.lit(60)), lambda i: F.hex(F.pmod(F.xxhash64("id", i), F.lit(500))))).alias("text"))
+        written.clear()
+        score_texts(docs, F.lit(True), batch_rows=1, fan_out=4)
+        assert written["text-batches"] == n
+        rows.append(sum(written.values()))
+    assert rows[1] <= 2.2 * rows[0]
+
+
 def test_successors_of_a_frequent_word_go_to_many_shards():
     successors = np.arange(50_000)
     for count, most in ((500_000, 1_000), (10, 50_000)):  # of a million words
