@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from tidewater.plans import landing, ocean
-from tidewater.sinks.versions import read_version, replace_version
+from tidewater.sinks.versions import merge_version, outdated_folders, read_version, replace_version
 
 COLUMNS = ", ".join(f"{c} string" for c in [*ocean.RAW_COLUMNS, "source_file"])
 
@@ -47,3 +48,32 @@ def test_compacted_ledger(spark):
     listing = spark.createDataFrame([("/x/a.csv",), ("/y/a.csv",)], "path string")
     assert_same_rows(landing.compact_ledger(ledger, listing).collect(), [
         ("transform", "a.csv", 1, 2, True), ("transform", "gone.csv", 3, 1, False), ("load", "a.csv", 4, 1, None)])
+
+
+def test_a_merge_rewrites_only_the_buckets_of_its_rows(spark, tmp_path):
+    store = str(tmp_path / "store")
+
+    def merge(rows, **options):
+        table = merge_version(spark.createDataFrame(rows, "k long, t int, v string"), store, ["k"], [F.col("t")], ["t", "v"],
+                              **options)
+        return {r.k: (r.t, r.v) for r in table.collect()}, set(table.inputFiles())
+
+    held, _ = merge([])
+    assert held == {}
+    want = {k: (1, f"first {k}") for k in range(200)} | {None: (1, "no key")}
+    held, before = merge([(k, *row) for k, row in want.items()], buckets=16)
+    assert held == want and outdated_folders(spark, store).count() == 1
+    want |= {7: (2, "newer"), 1_000: (1, "added")}
+    held, after = merge([(7, 2, "newer"), (8, 0, "older"), (1_000, 1, "added")], buckets=4)
+    assert held == want and len(before - after) <= 3 and len(before & after) >= 13
+    assert merge([]) == (want, after)
+    unused = {r.path for r in outdated_folders(spark, store).collect()}
+    assert {f for f in before if any(f"{p}/" in f for p in unused)} == before - after
+
+
+def test_a_table_replaced_as_a_whole_can_be_merged(spark, tmp_path):
+    store = str(tmp_path / "store")
+    replace_version(spark.range(50).selectExpr("id AS k", "1 AS t"), store)
+    for _ in range(2):
+        merged = merge_version(spark.createDataFrame([(3, 2), (60, 1)], "k long, t int"), store, ["k"], [F.col("t")], ["t"])
+        assert_same_rows(merged.collect(), [(k, 2 if k == 3 else 1) for k in [*range(50), 60]])
