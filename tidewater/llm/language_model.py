@@ -229,29 +229,21 @@ def _pair_facts(shard: np.ndarray, answers: pa.Table) -> tuple[np.ndarray, np.nd
 
 
 def _answer_pairs(shards: int, total: int, kind: str, asked: pa.Table) -> pa.Table:
-    """Build this shard's trie from what the training texts hold and look up every batch's pairs.
+    """Build this shard's trie from what the training texts hold and look up each distinct pair once.
 
     A row without a batch tells how many successors this shard has of contexts that are split.
     """
     shard = asked.column("shard")[0].as_py()
-    known, at = np.unique(np.concatenate([_array(x, "<i8") for x in asked.column("contexts")]), return_index=True)
-    totals = np.concatenate([_array(x, "<i8") for x in asked.column("totals")])[at]
-    asked_contexts = [np.repeat(_array(c, "<i8"), _array(n, "<i4"))
-                      for c, n in zip(asked.column("contexts"), asked.column("sizes"))]
-    asked_words = [_array(x, kind).astype(np.int64) for x in asked.column("words")]
-    counts = np.concatenate([_array(x, "<i4") for x in asked.column("counts")])
-    contexts, words = np.concatenate(asked_contexts), np.concatenate(asked_words)
-    order = np.flatnonzero(counts)
-    order = order[np.lexsort((words[order], contexts[order]))]
-    contexts, words, counts = contexts[order], words[order], counts[order].astype(np.int64)
-    first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])])[:len(words)])
-    trie = PairTrie(contexts[first], words[first], np.add.reduceat(counts, first) if len(first) else counts,
-                    lambda contexts: totals[np.searchsorted(known, contexts)])
-    split = _parts(shards, total, totals[np.searchsorted(known, trie.contexts)]) > 1
+    contexts, totals, words, counts, places = _merged_pairs(kind, asked)
+    totals_of = lambda some: totals[np.searchsorted(contexts, some)]
+    learned = counts > 0
+    trie = PairTrie(contexts[learned], words[learned], counts[learned], totals_of)
+    split = _parts(shards, total, totals_of(trie.contexts)) > 1
+    codes, left_over = trie.look_up(contexts, words)
     return _table(_PAIRS_ANSWERED, [
         _row(_PAIRS_ANSWERED, None, shard, None, None, trie.contexts[split], trie.sizes[split]),
-        *[_row(_PAIRS_ANSWERED, batch.as_py(), shard, *trie.look_up(c, w), None, None)
-          for batch, c, w in zip(asked.column("batch"), asked_contexts, asked_words)]])
+        *[_row(_PAIRS_ANSWERED, batch.as_py(), shard, codes[at], left_over[at], None, None)
+          for batch, at in zip(asked.column("batch"), places)]])
 
 
 def _split_contexts(rows: list) -> tuple[np.ndarray, np.ndarray]:
