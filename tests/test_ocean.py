@@ -105,6 +105,15 @@ def test_colocation_links_chains_and_keeps_loners(spark):
     assert_same_rows(got, [("p1", "p1", 3), ("p2", "p1", 3), ("p3", "p1", 3), ("p4", "p4", 1), ("p5", "p5", 1)])
 
 
+def test_colocation_search_copies_few_fixes(spark):
+    # Made-up fixes of 400 platforms far apart.
+    rows = [_obs(TRAJECTORY=f"P{i}", TIME="2025-04-01 00:00:00", LATITUDE=str(i % 20 * 8 - 80), LONGITUDE=str(i // 20 * 17 - 170))
+            for i in range(400)]
+    own, reached = ocean.search_cells(ocean.position_fixes(ocean.clean(_raw(spark, rows))), 10.0, 3600)
+    assert own.count() == 400
+    assert 400 <= reached.count() < 10 * 400
+
+
 def test_arrays_flatten_one_row_per_time_and_depth(spark):
     schema = ("source_file string, TRAJECTORY string, DC_REFERENCE array<string>, TIME array<timestamp_ntz>, "
               "TIME_QC array<double>, LATITUDE array<double>, LONGITUDE array<double>, POSITION_QC array<double>, "
