@@ -114,6 +114,14 @@ def test_colocation_search_copies_few_fixes(spark):
     assert 400 <= reached.count() < 10 * 400
 
 
+def test_duplicates_are_counted_with_one_shuffle(spark):
+    rows = [_obs(source_file="a"), _obs(source_file="a"), _obs(source_file="b"), _obs(TRAJECTORY="other")]
+    found = ocean.duplicate_observations(_raw(spark, rows))
+    assert [(r["copies"], r["files"]) for r in found.collect()] == [(3, 2)]
+    planned = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert planned.count("Exchange hashpartitioning") == 1
+
+
 def test_arrays_flatten_one_row_per_time_and_depth(spark):
     schema = ("source_file string, TRAJECTORY string, DC_REFERENCE array<string>, TIME array<timestamp_ntz>, "
               "TIME_QC array<double>, LATITUDE array<double>, LONGITUDE array<double>, POSITION_QC array<double>, "
