@@ -55,3 +55,16 @@ def test_observations_without_a_time_have_no_neighbours(spark):
 def test_without_reviews_nothing_is_scored(spark):
     got = qc_model.prescreen(spark.createDataFrame(_series(False)[:50], SCHEMA)).collect()
     assert len(got) == 50 and all(r["p_bad"] is None and r["held_out_auc"] is None for r in got)
+
+
+def test_neighbours_equal_a_plain_search():
+    # Made-up temperatures, some missing, several at one second.
+    rng = random.Random(3)
+    seconds = sorted(rng.randrange(0, 5 * qc_model.AROUND, 600) for _ in range(200))
+    temps = [None if rng.random() < 0.1 else round(rng.uniform(10, 12), 1) for _ in seconds]
+    for second, own, got in zip(seconds, temps, qc_model.look_around(seconds, temps), strict=True):
+        near = [(s, t) for s, t in zip(seconds, temps) if abs(s - second) <= qc_model.AROUND and t is not None]
+        values, n = sorted(t for _, t in near), len(near)
+        before, after = [t for s, t in near if s < second], [t for s, t in near if s > second]
+        assert got == (before[-1] if before else None, after[0] if after else None, values[n // 4], values[n // 2],
+                       values[n * 3 // 4], values.count(own), n)

@@ -8,13 +8,19 @@ probability of being bad. A fifth of the reviewed platform-days is held out to m
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tidewater import tables
 from tidewater.functions.time import epoch_micros
@@ -35,6 +41,70 @@ def _in_tiles(observations: DataFrame) -> DataFrame:
     return observations.withColumn("own_tile", own).withColumn("tile", F.explode(tiles))
 
 
+AROUND_SCHEMA = StructType([
+    *[StructField(c, DoubleType()) for c in ("previous", "next", "lower", "median", "upper")],
+    *[StructField(c, LongType()) for c in ("equal", "n")]])
+
+
+def look_around(seconds: list[int], temperatures: list[float | None]) -> Iterator[tuple]:
+    """For each observation of one series, in order of time, what ``AROUND_SCHEMA`` says of the temperatures near it.
+
+    The temperatures within reach are kept sorted while time moves on, so a busy series costs little more per observation.
+    """
+    near: list[float] = []
+    entering = leaving = passed = coming = 0
+    previous = None
+    for second, own in zip(seconds, temperatures):
+        while entering < len(seconds) and seconds[entering] <= second + AROUND:
+            if temperatures[entering] is not None:
+                insort(near, temperatures[entering])
+            entering += 1
+        while seconds[leaving] < second - AROUND:
+            if temperatures[leaving] is not None:
+                del near[bisect_left(near, temperatures[leaving])]
+            leaving += 1
+        while seconds[passed] < second:
+            if temperatures[passed] is not None:
+                previous = passed
+            passed += 1
+        while coming < len(seconds) and (seconds[coming] <= second or temperatures[coming] is None):
+            coming += 1
+        n = len(near)
+        yield (temperatures[previous] if previous is not None and seconds[previous] >= second - AROUND else None,
+               temperatures[coming] if coming < len(seconds) and seconds[coming] <= second + AROUND else None,
+               *([near[n // 4], near[n // 2], near[n * 3 // 4]] if n else [None] * 3),
+               0 if own is None else bisect_right(near, own) - bisect_left(near, own), n)
+
+
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by ``series``, cut anew so that no series is parted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = batch["series"][-1]
+        start = pc.index(batch["series"], last).as_py()
+        if held and (start or held[-1]["series"][-1] != last):
+            yield pa.Table.from_batches([*held, batch.slice(0, start)])
+            held = []
+        elif start:
+            yield pa.Table.from_batches([batch.slice(0, start)])
+        held.append(batch.slice(start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _add_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in _whole_series(batches):
+        series, seconds, temperatures = (table[c].to_pylist() for c in ("series", "second", "t"))
+        starts = [i for i, name in enumerate(series) if i == 0 or name != series[i - 1]]
+        found = [row for a, b in zip(starts, [*starts[1:], len(series)]) for row in look_around(seconds[a:b], temperatures[a:b])]
+        for field, values in zip(AROUND_SCHEMA, zip(*found)):
+            kind = pa.int64() if field.dataType.typeName() == "long" else pa.float64()
+            table = table.append_column(field.name, pa.array(values, kind))
+        yield from table.filter(pc.equal(table["tile"], table["own_tile"])).to_batches()
+
+
 def observation_features(observations: DataFrame) -> DataFrame:
     """One row per observation: what its temperature looks like among its neighbours, and its flag as ``label``.
 
@@ -46,16 +116,9 @@ def observation_features(observations: DataFrame) -> DataFrame:
         "obs_id", F.col("TRAJECTORY").alias("platform"), "TIME", "DEPH", "LATITUDE", "LONGITUDE", "TEMP_QC",
         usable.alias("t"), F.coalesce(F.floor(epoch_micros("TIME") / 1_000_000), F.lit(0)).alias("second"),
         F.when(F.col("TIME").isNull(), F.col("obs_id")).alias("alone"))
-    series = Window.partitionBy("platform", "DEPH", "tile", "alone").orderBy("second")
-    around = F.sort_array(F.collect_list("t").over(series.rangeBetween(-AROUND, AROUND)))
-    seen = _in_tiles(rows).withColumns({
-        "previous": F.last("t", ignorenulls=True).over(series.rangeBetween(-AROUND, -1)),
-        "next": F.first("t", ignorenulls=True).over(series.rangeBetween(1, AROUND)),
-        "around": around}).where("tile = own_tile")
-    n = F.size("around")
-
-    def ranked(share: float):
-        return F.get("around", F.floor(n * share).cast("int"))
+    tiles = _in_tiles(rows).withColumn("series", F.to_json(F.struct("platform", "DEPH", "tile", "alone")))
+    seen = (tiles.repartition("series").sortWithinPartitions("series", "second", "obs_id")
+            .mapInArrow(_add_neighbours, StructType([*tiles.schema.fields, *AROUND_SCHEMA.fields])))
 
     def number(c):
         return F.coalesce(F.when(~F.isnan(c), c), F.lit(0.0))
@@ -67,9 +130,9 @@ def observation_features(observations: DataFrame) -> DataFrame:
         F.coalesce(F.hour("TIME"), F.lit(0)).cast("double").alias("hour_of_day"), number(F.col("DEPH")).alias("depth"),
         number(t).alias("temperature"), t.isNull().cast("double").alias("missing"),
         number(F.abs(t - F.col("previous"))).alias("from_previous"), number(F.abs(t - F.col("next"))).alias("from_next"),
-        number(F.abs(t - ranked(0.5))).alias("from_median"), number(ranked(0.75) - ranked(0.25)).alias("spread"),
-        F.when(n > 0, F.size(F.filter("around", lambda x: x == t)) / n).otherwise(0.0).alias("equal_share"),
-        n.cast("double").alias("neighbours"),
+        number(F.abs(t - F.col("median"))).alias("from_median"), number(F.col("upper") - F.col("lower")).alias("spread"),
+        F.when(F.col("n") > 0, F.col("equal") / F.col("n")).otherwise(0.0).alias("equal_share"),
+        F.col("n").cast("double").alias("neighbours"),
         F.when(F.col("TEMP_QC") == GOOD_FLAG, 0.0).when(F.col("TEMP_QC").isin(BAD_FLAGS), 1.0).alias("label"),
         (F.pmod(F.xxhash64("platform", F.to_date("TIME")), F.lit(HOLDOUT_BUCKETS)) == 0).alias("held_out"))
 
