@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +180,17 @@ def test_divergence_of_huge_counts_and_no_documents(spark):
     share = spark.range(1).select(F.lit(10**12).alias("n"), F.lit(2 * 10**12).alias("total"), F.lit(2).alias("terms"))
     assert share.select(source_audit._share("n")).first()[0] == 1 + 10**9 * (10**12 + 5) // (2 * 10**12 + 10)
     assert source_divergence(spark.createDataFrame([], "lang string, source string, text string")).count() == 0
+
+
+def test_texts_are_counted_in_little_memory():
+    rng = random.Random(3)  # words made up for the test, nearly all of them distinct
+    texts = [" ".join("".join(rng.choices("abcdefghijklmnop", k=12)) for _ in range(100)) for _ in range(4_000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])
+    expected = sum(len(t.split()) for t in texts)
+    del texts
+    tracemalloc.start()
+    try:
+        assert sum(sum(b["n"].to_pylist()) for b in spelling._counted(5, iter([batch]))) == expected
+        assert tracemalloc.get_traced_memory()[1] < 50e6
+    finally:
+        tracemalloc.stop()

@@ -22,8 +22,9 @@ from tidewater.llm.hashing import mixed, odd_numbers, piece_hasher
 from tidewater.session import stored
 
 GAP = 2
-_HELD_WORDS = 500_000  # distinct words that a task holds before it passes their counts on
-_PAIRS = 1 << 20  # compared at once
+_HELD_WORDS = 100_000  # distinct words that a task holds before it passes their counts on
+_TEXTS = 500  # taken out of a batch at once
+_PAIRS = 1 << 16  # compared at once
 _AROUND = odd_numbers(4, seed=11)
 # Letters are A-Z and U+00C0 to U+00FF. In Latin-1 each is one byte, and everything else becomes a space.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
@@ -44,10 +45,11 @@ def _counted(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
                                            pa.array([n for _, n in rows], pa.int64())], ["letters", "n"])
 
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            uses.update(letter_runs(text))
-            if len(uses) > _HELD_WORDS:
-                yield told()
+        for start in range(0, batch.num_rows, _TEXTS):
+            for text in batch.column(0).slice(start, _TEXTS).to_pylist():
+                uses.update(letter_runs(text))
+                if len(uses) > _HELD_WORDS:
+                    yield told()
     yield told()
 
 
