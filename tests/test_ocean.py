@@ -53,6 +53,13 @@ def _obs(**kw):
     return base
 
 
+def test_anomalies_are_found_without_sorting_the_observations(spark):
+    rows = ocean.clean(_raw(spark, [_obs(), _obs(TEMP="22.0"), _obs(TIME="2025-04-02", TEMP="5.0")]))
+    got = ocean.temp_anomaly(rows)
+    assert sorted((r["anomaly"], r["day_n"]) for r in got.collect()) == [(-1.0, 2), (0.0, 1), (1.0, 2)]
+    assert "Sort" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cleaning_rules(spark):
     # Made-up raw rows: bad flags, bytes-literal identifiers, date-only and bad times, junk numbers.
     rows = [
