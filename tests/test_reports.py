@@ -132,6 +132,12 @@ def test_newest_observation_of_each_depth(raw, listing):
     assert_same_rows(got.collect(), [("p1", "r1", 0, 21.0, "new.csv"), ("p1", "r1", 1, 22.0, "new.csv")])
 
 
+def test_observations_are_dealt_to_tasks_before_they_are_sorted(raw, listing):
+    plan = ocean.observation_upsert(raw, listing)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan  # the deepest steps come last
+    assert plan.rindex("SortAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")
+
+
 def test_approximate_ocean_reports(raw):
     rows = ocean.clean(raw)
     assert_same_rows(ocean.platform_count_approx(rows).collect(), [(dt.date(2025, 1, 2), 1), (dt.date(2025, 1, 3), 1)])
